@@ -60,6 +60,24 @@ class SentimentModel:
         return self._lookup
 
 
+def _copy_marker() -> F.Column:
+    return F.col("_pos").isNull() | (F.col("_pos") == 0)
+
+
+def document_entries(entries_col: str) -> F.Column:
+    """One copy's (term, weight, ...) entries of a key, in term order.
+
+    Copies of a row contribute identical entries, so removing repeats leaves
+    exactly one document; folding the sorted entries inside the row makes the
+    sums independent of shuffle order, so equal texts get bit-identical scores.
+    """
+    return F.array_sort(F.array_distinct(F.col(entries_col)))
+
+
+def _dot_with(coef_col: str):
+    return lambda acc, e: acc + e["raw"] * e[coef_col]
+
+
 def class_count_check(class_counts: dict) -> None:
     if len(class_counts) < 2:
         raise ValueError(
@@ -80,14 +98,11 @@ def training_vectors(docs: DataFrame, vocab: Vocabulary, key_col: str, terms_col
     """
     lookup = vocab.table.select("term", "term_index", "idf")
     pairs = weighted_pairs(docs.select(key_col, label_col, terms_col), key_col, terms_col, lookup, vocab.size)
-    marker = F.col("_pos").isNull() | (F.col("_pos") == 0)
     grouped = pairs.groupBy(key_col, label_col).agg(
-        F.count_if(marker).alias("copies"),
-        F.sum(F.col("raw") * F.col("raw")).alias("_norm2"),
-        F.array_sort(F.collect_set(F.when(F.col("term_index").isNotNull(),
-                                          F.struct("term_index", "raw")))).alias("_entries"),
-    )
-    norm = F.sqrt(F.col("_norm2") / F.col("copies"))
+        F.count_if(_copy_marker()).alias("copies"),
+        F.collect_list(F.when(F.col("term_index").isNotNull(), F.struct("term_index", "raw"))).alias("_list"),
+    ).withColumn("_entries", document_entries("_list"))
+    norm = F.sqrt(F.aggregate("_entries", F.lit(0.0), lambda acc, e: acc + e["raw"] * e["raw"]))
     return grouped.select(
         key_col,
         label_col,
@@ -180,15 +195,18 @@ def score_terms(
     carry = carry or []
     lookup = model.lookup()
     pairs = weighted_pairs(docs.select(key_col, *carry, words_col), key_col, words_col, lookup, model.vocabulary.size)
-    marker = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    coef_cols = [f"c{k}" for k in range(model.n_rows)]
     agg = pairs.groupBy(key_col, *carry).agg(
-        F.count_if(marker).alias("_copies"),
-        F.coalesce(F.sum(F.col("raw") * F.col("raw")), F.lit(0.0)).alias("_norm2"),
-        *[F.coalesce(F.sum(F.col("raw") * F.col(f"c{k}")), F.lit(0.0)).alias(f"_dot{k}") for k in range(model.n_rows)],
+        F.count_if(_copy_marker()).alias("_copies"),
+        F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("term", "raw", *coef_cols))).alias("_entries"),
     )
-    scale = F.when(F.col("_norm2") > 0, F.lit(1.0) / F.sqrt(F.col("_norm2") * F.col("_copies"))).otherwise(F.lit(0.0))
+    entries = document_entries("_entries")
+    norm2 = F.aggregate(entries, F.lit(0.0), lambda acc, e: acc + e["raw"] * e["raw"])
+    agg = agg.withColumn("_norm2", norm2)
+    scale = F.when(F.col("_norm2") > 0, F.lit(1.0) / F.sqrt(F.col("_norm2"))).otherwise(F.lit(0.0))
     for k in range(model.n_rows):
-        agg = agg.withColumn(f"_m{k}", F.lit(model.intercepts[k]) + F.col(f"_dot{k}") * scale)
+        dot = F.aggregate(entries, F.lit(0.0), _dot_with(f"c{k}"))
+        agg = agg.withColumn(f"_m{k}", F.lit(model.intercepts[k]) + dot * scale)
     probs, m0 = _probabilities(model)
     classes = F.array(*[F.lit(k) for k in model.classes])
     if model.n_rows == 1:
