@@ -1,6 +1,7 @@
 """Train and test splits as UTF-8 CSV folders with a header line.
 
-Every field is quoted and inner quotes are doubled, and white space is never
+Fields holding a quote, separator or line break are quoted with inner quotes
+doubled, empty strings are written as "" and nulls as nothing, and white space is never
 trimmed, so texts holding commas, quotes, tabs, newlines or non-ASCII
 characters read back unchanged (the reader parses quoted fields across lines).
 """
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 SPLIT_SCHEMA = "id bigint, text string, sentiment int, cleaned_text string"
 COLUMNS = ["id", "text", "sentiment", "cleaned_text"]
 
+# Unquoted empty fields are nulls and quoted empty fields are empty strings;
+# the reader's null token is a string no text holds, so the two stay apart.
+_NEVER_A_VALUE = "\u0000null\u0000"
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -31,7 +36,8 @@ def write_split_csv(df: DataFrame, train_path: str, test_path: str) -> None:
             df.filter(F.col("split") == side)
             .select(*COLUMNS)
             .write.options(**_CSV_OPTIONS)
-            .option("quoteAll", "true")
+            .option("nullValue", "")
+            .option("emptyValue", '""')
             .csv(path)
         )
 
@@ -54,6 +60,8 @@ def read_split_csv(spark: SparkSession, train_path: str, test_path: str) -> Data
             spark.read.options(**_CSV_OPTIONS)
             .option("multiLine", "true")
             .option("mode", "FAILFAST")
+            .option("nullValue", _NEVER_A_VALUE)
+            .option("emptyValue", "")
             .schema(SPLIT_SCHEMA)
             .csv(path)
         )
