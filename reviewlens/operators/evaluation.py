@@ -20,32 +20,32 @@ from reviewlens.operators.ordering import running_sums
 MAX_CLASSES = 10_000
 
 
-def observed_classes(pred: DataFrame, label_col: str = "label", pred_col: str = "prediction") -> list[int]:
-    """The union of true and predicted labels (a bounded list: it is a class list)."""
-    labels = pred.select(F.col(label_col).alias("c")).union(pred.select(F.col(pred_col).alias("c")))
-    rows = labels.distinct().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError("too many distinct labels for a classification report")
-    return sorted(int(r["c"]) for r in rows if r["c"] is not None)
-
-
 def confusion_matrix(
     pred: DataFrame,
     label_col: str = "label",
     pred_col: str = "prediction",
     classes: list[int] | None = None,
 ) -> DataFrame:
-    """Rows per (true label, predicted label) over the class grid, empty cells included."""
+    """Rows per (true label, predicted label) over the class grid, empty cells included.
+
+    One pass over the predictions counts the label pairs (partial aggregation
+    makes this a per-task hash table of at most classes x classes entries);
+    the grid and everything derived from it is then a small local table.
+    """
     spark = pred.sparkSession
-    classes = classes if classes is not None else observed_classes(pred, label_col, pred_col)
-    counts = pred.groupBy(F.col(label_col).alias("label"), F.col(pred_col).alias("prediction")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    grid = spark.createDataFrame(list(itertools.product(classes, classes)), "label int, prediction int")
-    return (
-        grid.join(F.broadcast(counts), ["label", "prediction"], "left")
-        .select("label", "prediction", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
+    pairs = (
+        pred.groupBy(F.col(label_col).alias("label"), F.col(pred_col).alias("prediction"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .limit(MAX_CLASSES * MAX_CLASSES + 1)
+        .collect()
     )
+    counts = {(r["label"], r["prediction"]): int(r["rows"]) for r in pairs}
+    if classes is None:
+        classes = sorted({c for pair in counts for c in pair if c is not None})
+    if len(classes) > MAX_CLASSES:
+        raise ValueError("too many distinct labels for a confusion matrix")
+    grid = [(a, b, counts.get((a, b), 0)) for a, b in itertools.product(classes, classes)]
+    return spark.createDataFrame(grid, "label int, prediction int, rows bigint")
 
 
 def _safe_div(num: F.Column, den: F.Column) -> F.Column:
@@ -88,7 +88,7 @@ def classification_report(
 ) -> DataFrame:
     """One row per class (named), then 'accuracy', 'macro avg' and 'weighted avg'."""
     spark = pred.sparkSession
-    per = per_class_metrics(confusion_matrix(pred, label_col, pred_col)).persist()
+    per = per_class_metrics(confusion_matrix(pred, label_col, pred_col))
     names = class_names or {}
     mapping = spark.createDataFrame(list(names.items()) or [(0, None)], "class int, name string")
     rows = per.join(F.broadcast(mapping), "class", "left").select(

@@ -10,6 +10,7 @@ same way on batches and streams.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
@@ -24,6 +25,8 @@ COEFFICIENT_SCHEMA = "coef_row int, term_index int, coefficient double"
 # Lookup tables up to this size are brought to the driver once and shipped as a local table.
 LOCAL_LOOKUP_ROWS = 200_000
 EMPTY_TEXT_ERROR = "text is empty after cleaning"
+# Training vectors per task during fitting (sparse rows of a few hundred terms: tens of MB).
+VECTORS_PER_TASK = 50_000
 
 
 @dataclass
@@ -139,7 +142,9 @@ def train_logreg(
     n_rows = sum(counts.values())
     vectors = training_vectors(docs, vocab, key_col, terms_col, label_col)
     index = F.array_position(F.array(*[F.lit(k) for k in classes]), F.col(label_col)) - 1
-    train = vectors.withColumn("_y", index.cast("double")).persist()
+    # Every L-BFGS pass runs one task per partition; size partitions by rows, not by the shuffle setting.
+    parts = max(1, math.ceil(n_rows / VECTORS_PER_TASK))
+    train = vectors.withColumn("_y", index.cast("double")).coalesce(parts).persist()
     family = "binomial" if len(classes) == 2 else "multinomial"
     lr = LogisticRegression(
         featuresCol="features", labelCol="_y", weightCol="copies", maxIter=max_iter, tol=tol,
