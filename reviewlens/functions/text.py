@@ -166,31 +166,45 @@ def word_ngrams(tokens: Column | str, lo: int = 1, hi: int = 2) -> Column:
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
-def term_counts(terms: Column | str) -> Column:
-    """Per-row (term, tf) pairs of a term array, computed inside the row.
-
-    The terms are sorted and run-length counted with array functions, so term
-    frequencies never need a shuffle keyed by document.  Lambda bodies only
-    touch their own arguments: an outer array referenced inside a lambda would
-    be re-evaluated for every element.
-    """
-    s = F.array_sort(_col(terms))
-    n = F.size(s)
-    # Pair each sorted term with its successor; a run ends where they differ.
+def _run_ends(sorted_terms: Column) -> Column:
+    """(term, idx) where each run of equal terms in a sorted array ends."""
+    n = F.size(sorted_terms)
     flagged = F.zip_with(
-        s, F.slice(s, 2, F.greatest(n - 1, F.lit(0))),
+        sorted_terms, F.slice(sorted_terms, 2, F.greatest(n - 1, F.lit(0))),
         lambda cur, nxt: F.struct(cur.alias("term"), (nxt.isNull() | (cur != nxt)).alias("is_end")),
     )
     ends = F.filter(
         F.transform(flagged, lambda x, i: F.struct(x["term"].alias("term"), i.alias("idx"), x["is_end"].alias("is_end"))),
         lambda x: x["is_end"],
     )
+    return F.transform(ends, lambda e: F.struct(e["term"].alias("term"), e["idx"].alias("idx")))
+
+
+def _run_lengths(ends: Column) -> Column:
+    """(term, tf) from run ends: each run's length is its end minus the previous end."""
     previous = F.concat(F.array(F.lit(-1)), F.slice(F.transform(ends, lambda e: e["idx"]), 1, F.size(ends) - 1))
-    pairs = F.zip_with(
-        ends, previous, lambda e, p: F.struct(e["term"].alias("term"), (e["idx"] - p).cast("int").alias("tf"))
-    )
+    pairs = F.zip_with(ends, previous, lambda e, p: F.struct(e["term"].alias("term"), (e["idx"] - p).cast("int").alias("tf")))
     empty = F.array().cast("array<struct<term:string,tf:int>>")
-    return F.when(n > 0, pairs).otherwise(empty)
+    return F.when(F.size(ends) > 0, pairs).otherwise(empty)
+
+
+def term_counts(terms: Column | str) -> Column:
+    """Per-row (term, tf) pairs of a term array, in term order, computed inside the row.
+
+    The terms are sorted and run-length counted with array functions, so term
+    frequencies never need a shuffle keyed by document.  Lambda bodies only
+    touch their own arguments: an outer array referenced inside a lambda would
+    be re-evaluated for every element.  ``with_term_counts`` computes the same
+    column with each intermediate array evaluated once.
+    """
+    return _run_lengths(_run_ends(F.sort_array(_col(terms))))
+
+
+def with_term_counts(df, terms_col: str, out_col: str = "term_counts"):
+    """``df`` plus ``out_col`` = term_counts(terms_col), one projection per intermediate array."""
+    staged = df.withColumn("_sorted_terms", F.sort_array(F.col(terms_col)))
+    staged = staged.withColumn("_run_ends", _run_ends(F.col("_sorted_terms")))
+    return staged.withColumn(out_col, _run_lengths(F.col("_run_ends"))).drop("_sorted_terms", "_run_ends")
 
 
 def trim_whitespace(c: Column | str) -> Column:

@@ -74,7 +74,7 @@ def document_entries(entries_col: str) -> F.Column:
     exactly one document; folding the sorted entries inside the row makes the
     sums independent of shuffle order, so equal texts get bit-identical scores.
     """
-    return F.array_sort(F.array_distinct(F.col(entries_col)))
+    return F.sort_array(F.array_distinct(F.col(entries_col)))
 
 
 def _dot_with(coef_col: str):

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import term_counts
+from reviewlens.functions.text import with_term_counts
 
 # A table with at most this many rows may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -57,7 +57,7 @@ def term_statistics(docs: DataFrame, terms_col: str = "tokens") -> DataFrame:
     Partial aggregation on each task collapses frequent terms before the
     shuffle, so a term found in every document is not a hot key.
     """
-    pairs = docs.select(F.inline(term_counts(terms_col)))
+    pairs = with_term_counts(docs.select(terms_col), terms_col, "_tc").select(F.inline("_tc"))
     return pairs.groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").cast("bigint").alias("term_freq")
     )
@@ -163,10 +163,11 @@ def weighted_pairs(
     without terms, and lookup columns are null for unknown terms), so per-key
     aggregates can still count the row.  ``raw`` is (1 + ln tf) * idf.
     """
-    pairs = docs.select(
+    counted = with_term_counts(docs, terms_col, "_counts")
+    pairs = counted.select(
         key_col,
         *[c for c in docs.columns if c not in (key_col, terms_col)],
-        F.posexplode_outer(term_counts(terms_col)).alias("_pos", "_tc"),
+        F.posexplode_outer("_counts").alias("_pos", "_tc"),
     ).select("*", F.col("_tc.term").alias("term"), F.col("_tc.tf").alias("tf")).drop("_tc")
     joined = pairs.join(bounded_broadcast(lookup, lookup_size), "term", "left")
     raw = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
@@ -203,7 +204,7 @@ def tfidf_long(
 def matrix_stats(docs: DataFrame, vocab: Vocabulary, terms_col: str = "tokens") -> DataFrame:
     """Documents, vocabulary size, non-zero cells and sparsity (percent) of the weight matrix."""
     lookup = vocab.table.select("term")
-    pairs = docs.select(F.inline(term_counts(terms_col)))
+    pairs = with_term_counts(docs.select(terms_col), terms_col, "_tc").select(F.inline("_tc"))
     nonzeros = pairs.join(bounded_broadcast(lookup, vocab.size), "term").agg(F.count(F.lit(1)).alias("nonzeros"))
     cells = float(vocab.n_docs) * float(vocab.size)
     return nonzeros.select(
