@@ -70,7 +70,11 @@ def per_class_metrics(cm: DataFrame) -> DataFrame:
 
 def classification_metrics(pred: DataFrame, label_col: str = "label", pred_col: str = "prediction") -> DataFrame:
     """Accuracy and support-weighted precision, recall and F1 (weighted even for two classes)."""
-    per = per_class_metrics(confusion_matrix(pred, label_col, pred_col))
+    return metrics_from_confusion(confusion_matrix(pred, label_col, pred_col))
+
+
+def metrics_from_confusion(cm: DataFrame) -> DataFrame:
+    per = per_class_metrics(cm)
     total = F.sum("support")
     return per.agg(
         _safe_div(F.sum("tp"), total).alias("accuracy"),
@@ -87,8 +91,12 @@ def classification_report(
     pred_col: str = "prediction",
 ) -> DataFrame:
     """One row per class (named), then 'accuracy', 'macro avg' and 'weighted avg'."""
-    spark = pred.sparkSession
-    per = per_class_metrics(confusion_matrix(pred, label_col, pred_col))
+    return report_from_confusion(confusion_matrix(pred, label_col, pred_col), class_names)
+
+
+def report_from_confusion(cm: DataFrame, class_names: dict[int, str] | None = None) -> DataFrame:
+    spark = cm.sparkSession
+    per = per_class_metrics(cm)
     names = class_names or {}
     mapping = spark.createDataFrame(list(names.items()) or [(0, None)], "class int, name string")
     rows = per.join(F.broadcast(mapping), "class", "left").select(
@@ -114,6 +122,11 @@ def classification_report(
     return rows.unionByName(accuracy).unionByName(macro).unionByName(weighted)
 
 
+def score_counts(pred: DataFrame, label_col: str = "label", score_col: str = "p1", positive: int = 1) -> DataFrame:
+    """Positive and negative rows per distinct score; the input of every ROC computation."""
+    return _score_counts(pred, label_col, score_col, positive)
+
+
 def _score_counts(pred: DataFrame, label_col: str, score_col: str, positive: int) -> DataFrame:
     is_pos = F.col(label_col) == F.lit(positive)
     return pred.groupBy(F.col(score_col).alias("score")).agg(
@@ -126,10 +139,14 @@ def roc_auc(pred: DataFrame, label_col: str = "label", score_col: str = "p1", po
 
     Null when only one class is present.
     """
-    counts = _score_counts(pred, label_col, score_col, positive).persist()
+    return auc_from_counts(_score_counts(pred, label_col, score_col, positive).persist())
+
+
+def auc_from_counts(counts: DataFrame) -> DataFrame:
+    """ROC AUC from (score, pos, neg) rows."""
     n_scores = counts.count()
     if n_scores == 0:
-        return pred.sparkSession.createDataFrame([(None,)], "roc_auc double")
+        return counts.sparkSession.createDataFrame([(None,)], "roc_auc double")
     cum = running_sums(counts, "score", ["neg"], n_scores)
     credit = F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") * 0.5)
     return cum.agg(
@@ -147,8 +164,12 @@ def roc_curve(pred: DataFrame, label_col: str = "label", score_col: str = "p1",
     is first or last or where the second difference of the false or true
     positive count is non-zero.
     """
-    spark = pred.sparkSession
-    counts = _score_counts(pred, label_col, score_col, positive).persist()
+    return curve_from_counts(_score_counts(pred, label_col, score_col, positive).persist())
+
+
+def curve_from_counts(counts: DataFrame) -> DataFrame:
+    """Thinned ROC points from (score, pos, neg) rows."""
+    spark = counts.sparkSession
     n_scores = counts.count()
     schema = "point int, threshold double, fpr double, tpr double"
     if n_scores == 0:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import confidence_band
+from reviewlens.operators.copies import expand_copies as expand_copy_rows
 from reviewlens.operators.tfidf import Vocabulary, bounded_broadcast, weighted_pairs
 
 COEFFICIENT_SCHEMA = "coef_row int, term_index int, coefficient double"
@@ -70,8 +71,8 @@ def _copy_marker() -> F.Column:
 def document_entries(entries_col: str) -> F.Column:
     """One copy's (term, weight, ...) entries of a key, in term order.
 
-    Copies of a row contribute identical entries, so removing repeats leaves
-    exactly one document; folding the sorted entries inside the row makes the
+    Copies of a row contribute identical entries (collected as a set, so the
+    map-side partial aggregation already drops repeats), leaving exactly one document; folding the sorted entries inside the row makes the
     sums independent of shuffle order, so equal texts get bit-identical scores.
     """
     return F.sort_array(F.array_distinct(F.col(entries_col)))
@@ -103,7 +104,7 @@ def training_vectors(docs: DataFrame, vocab: Vocabulary, key_col: str, terms_col
     pairs = weighted_pairs(docs.select(key_col, label_col, terms_col), key_col, terms_col, lookup, vocab.size)
     grouped = pairs.groupBy(key_col, label_col).agg(
         F.count_if(_copy_marker()).alias("copies"),
-        F.collect_list(F.when(F.col("term_index").isNotNull(), F.struct("term_index", "raw"))).alias("_list"),
+        F.collect_set(F.when(F.col("term_index").isNotNull(), F.struct("term_index", "raw"))).alias("_list"),
     ).withColumn("_entries", document_entries("_list"))
     norm = F.sqrt(F.aggregate("_entries", F.lit(0.0), lambda acc, e: acc + e["raw"] * e["raw"]))
     return grouped.select(
@@ -203,7 +204,7 @@ def score_terms(
     coef_cols = [f"c{k}" for k in range(model.n_rows)]
     agg = pairs.groupBy(key_col, *carry).agg(
         F.count_if(_copy_marker()).alias("_copies"),
-        F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("term", "raw", *coef_cols))).alias("_entries"),
+        F.collect_set(F.when(F.col("idf").isNotNull(), F.struct("term", "raw", *coef_cols))).alias("_entries"),
     )
     entries = document_entries("_entries")
     norm2 = F.aggregate(entries, F.lit(0.0), lambda acc, e: acc + e["raw"] * e["raw"])
@@ -222,7 +223,7 @@ def score_terms(
     scored = scored.withColumn("prediction", F.element_at(classes, pred_idx + 1))
     scored = scored.select(key_col, *carry, "prediction", "probabilities", "_m0", "_copies")
     if expand_copies:
-        scored = scored.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))).drop("_copy")
+        scored = expand_copy_rows(scored, "_copies")
     return scored
 
 

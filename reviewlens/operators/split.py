@@ -4,7 +4,9 @@ The exact split gives every class the sizes a stratified shuffle split would
 (largest-remainder quotas) without a global ranking: rows are spread over
 hash buckets, bucket sizes are counted, and only the one bucket per class
 that straddles the quota is ranked.  Every other row learns its side from a
-small broadcast table of bucket offsets.
+small broadcast table of bucket offsets.  Within the boundary bucket, ids are
+ranked with their copy counts, so a large group of identical copies never
+lands in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators.copies import expand_copies
+
 # Rows per hash bucket the exact split aims for; the one boundary bucket of a
 # class is ranked in a single task, so this bounds that task's size.
 TARGET_BUCKET_ROWS = 500_000
@@ -117,16 +121,37 @@ def stratified_split(
         )
     )
     tagged = keyed.join(F.broadcast(offsets), [label_col, "_bucket"])
-    direct = tagged.filter(F.col("_status") != "boundary").withColumn("split", F.col("_status"))
-    rank = Window.partitionBy(label_col).orderBy("_h", id_col)
-    edge = (
-        tagged.filter(F.col("_status") == "boundary")
-        .withColumn("_rn", F.row_number().over(rank))
-        .withColumn("split", F.when(F.col("_rn") <= F.col("_remaining"), "test").otherwise("train"))
-        .drop("_rn")
-    )
     helper = ["_h", "_bucket", "_status", "_remaining"]
-    return direct.unionByName(edge).drop(*helper)
+    direct = tagged.filter(F.col("_status") != "boundary").withColumn("split", F.col("_status")).drop(*helper)
+    return direct.unionByName(_split_boundary(tagged, df.columns, label_col, id_col))
+
+
+def _split_boundary(tagged: DataFrame, columns: list[str], label_col: str, id_col: str) -> DataFrame:
+    """Rows of each class's boundary bucket: the first ``_remaining`` in (hash, id) order go to test.
+
+    Copies of an id are identical, so the bucket is ranked by distinct id with
+    a copy count (the partial aggregation collapses even a very large group of
+    copies), each id learns how many of its copies are test rows, and the
+    copies are then expanded again.  The window sees at most one bucket's
+    distinct ids per class.
+    """
+    payload = [c for c in columns if c not in (label_col, id_col)]
+    edge = tagged.filter(F.col("_status") == "boundary")
+    per_id = edge.groupBy(label_col, "_h", id_col, "_remaining").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in payload]
+    )
+    before = Window.partitionBy(label_col).orderBy("_h", id_col).rowsBetween(Window.unboundedPreceding, -1)
+    per_id = per_id.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    per_id = per_id.withColumn(
+        "_test", F.greatest(F.lit(0), F.least(F.col("_n"), F.col("_remaining") - F.col("_before")))
+    ).withColumn("_train", F.col("_n") - F.col("_test"))
+    keep = [*columns]
+    test = expand_copies(per_id.filter(F.col("_test") > 0).select(*keep, "_test"), "_test")
+    train = expand_copies(per_id.filter(F.col("_train") > 0).select(*keep, "_train"), "_train")
+    return (
+        test.drop("_test").withColumn("split", F.lit("test"))
+        .unionByName(train.drop("_train").withColumn("split", F.lit("train")))
+    )
 
 
 def approx_stratified_split(

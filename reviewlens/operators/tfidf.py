@@ -7,8 +7,8 @@ survive the broadcast join with a vocabulary of bounded size.
 
 Rows that share a key are identical copies (landed files may be loaded
 twice).  Each copy is a separate document: it counts in N and in document
-frequencies, and it gets its own output rows.  Per-document norms are taken
-over the rows of one key and divided by the number of copies.
+frequencies, and it gets its own output rows.  Per-document weights are
+computed once per key from one copy's entries and then repeated per copy.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import with_term_counts
+from reviewlens.operators.copies import expand_copies
 
 # A table with at most this many rows may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -183,22 +184,32 @@ def tfidf_long(
     vocab: Vocabulary,
     key_col: str = "id",
     terms_col: str = "tokens",
+    expand: bool = True,
 ) -> DataFrame:
     """L2-normalised (1 + ln tf) * idf weights: one row per (row, vocabulary term), copies included.
 
-    Rows without vocabulary terms produce nothing.  The per-row norm is a
-    window over the rows of one key, i.e. one shuffle keyed by document.
+    With ``expand`` off, each key's weights appear once however many copies it
+    has.  Rows without vocabulary terms produce nothing.  Weights are computed once
+    per key from one copy's entries (aggregated map-side, so a key with many
+    copies stays one bounded row) and then repeated for every copy.
     """
     lookup = vocab.table.select("term", "term_index", "idf")
     pairs = weighted_pairs(docs.select(key_col, terms_col), key_col, terms_col, lookup, vocab.size)
-    per_key = Window.partitionBy(key_col)
-    copies = F.count_if(_copy_marker()).over(per_key)
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(per_key) / copies)
-    return (
-        pairs.withColumn("_norm", norm)
-        .filter(F.col("term_index").isNotNull())
-        .select(key_col, "term_index", "term", (F.col("raw") / F.col("_norm")).alias("tfidf"))
+    per_key = pairs.groupBy(key_col).agg(
+        F.count_if(_copy_marker()).alias("_copies"),
+        F.collect_set(F.when(F.col("term_index").isNotNull(), F.struct("term_index", "term", "raw"))).alias("_set"),
+    )
+    entries = F.sort_array(F.array_distinct(F.col("_set")))
+    norm = F.sqrt(F.aggregate(entries, F.lit(0.0), lambda acc, e: acc + e["raw"] * e["raw"]))
+    weighted = per_key.filter(F.size("_set") > 0).select(
+        key_col, "_copies",
+        F.transform(entries, lambda e: F.struct(
+            e["term_index"].alias("term_index"), e["term"].alias("term"), (e["raw"] / norm).alias("tfidf")
+        )).alias("_weights"),
     )
+    if expand:
+        weighted = expand_copies(weighted, "_copies")
+    return weighted.select(key_col, F.inline("_weights"))
 
 
 def matrix_stats(docs: DataFrame, vocab: Vocabulary, terms_col: str = "tokens") -> DataFrame:

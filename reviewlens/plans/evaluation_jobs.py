@@ -46,15 +46,16 @@ def evaluate_predictions(pred: DataFrame, out_folder: str, class_names: dict[int
     ``pred`` holds label, prediction and p1.  Null metrics (such as the AUC of
     a one-class set) are left out of the summary.
     """
-    pred = pred.persist()
-    metrics = E.classification_metrics(pred)
-    auc = E.roc_auc(pred) if binary else None
+    cm = E.confusion_matrix(pred)
+    metrics = E.metrics_from_confusion(cm)
+    counts = E.score_counts(pred).persist() if binary else None
+    auc = E.auc_from_counts(counts) if binary else None
     summary = E.metric_rows(metrics, auc)
     store.write_table(summary, f"{out_folder}/summary", "summary")
-    store.write_table(E.classification_report(pred, class_names), f"{out_folder}/report", "report")
-    store.write_table(E.confusion_matrix(pred), f"{out_folder}/confusion_matrix", "confusion_matrix")
+    store.write_table(E.report_from_confusion(cm, class_names), f"{out_folder}/report", "report")
+    store.write_table(cm, f"{out_folder}/confusion_matrix", "confusion_matrix")
     if binary:
-        store.write_table(E.roc_curve(pred), f"{out_folder}/roc_curve", "roc_curve")
+        store.write_table(E.curve_from_counts(counts), f"{out_folder}/roc_curve", "roc_curve")
     return store.read_table(pred.sparkSession, f"{out_folder}/summary", "summary")
 
 

@@ -71,6 +71,5 @@ def tfidf_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     subs = submissions(spark, tables_dir)
     words = F.filter(F.split(clean_text("text"), " "), lambda w: w != "")
     docs = subs.select(F.col("submission_id"), words.alias("words"))
-    weights = tfidf.tfidf_long(docs, vocab, "submission_id", "words")
-    # Copies of a submission are identical and yield identical rows; keep one per key.
-    return weights.dropDuplicates(["submission_id", "term_index"])
+    # Copies of a submission are identical; each distinct submission is weighted once.
+    return tfidf.tfidf_long(docs, vocab, "submission_id", "words", expand=False)

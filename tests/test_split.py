@@ -65,3 +65,17 @@ def test_approx_split_bounds(spark):
         test = out.filter((F.col("sentiment") == label) & (F.col("split") == "test")).count()
         assert abs(test - 0.2 * n) <= 3 * math.sqrt(0.16 * n) + 1
     assert sorted(r[0] for r in out.select("id").collect()) == sorted(r[0] for r in df.select("id").collect())
+
+
+def test_exact_split_with_a_large_copy_group(spark):
+    # One made-up review id repeated 60 times among 40 single reviews per class.
+    data = [(i, 1) for i in range(40)] + [(1000 + i, 0) for i in range(40)] + [(7, 1)] * 60
+    df = spark.createDataFrame(data, "id long, sentiment int")
+    quotas = {q.label: q for q in S.split_quotas({1: 100, 0: 40}, 0.2)}
+    for target in (1_000_000, 10):
+        out = S.stratified_split(df, target_bucket_rows=target)
+        got = {(r["sentiment"], r["split"]): r["n"]
+               for r in out.groupBy("sentiment", "split").agg(F.count("*").alias("n")).collect()}
+        for label, q in quotas.items():
+            assert got[(label, "test")] == q.test and got[(label, "train")] == q.train
+        assert out.filter(F.col("id") == 7).count() == 61

@@ -80,3 +80,12 @@ def test_feature_names_follow_code_points(spark):
     assert [r["term"] for r in names] == ["Zeta", "alpha", "éclair"]
     with pytest.raises(ValueError):
         tfidf.vocabulary_from_table(spark.createDataFrame([], tfidf.VOCABULARY_SCHEMA))
+
+
+def test_hot_copy_group_is_expanded_in_chunks(spark):
+    from reviewlens.operators.copies import expand_copies
+
+    df = spark.createDataFrame([(1, "a", 7), (2, "b", 1), (3, "c", 0)], "k long, v string, n long")
+    out = expand_copies(df, "n", chunk=3)
+    assert sorted((r["k"], r["v"]) for r in out.collect()) == [(1, "a")] * 7 + [(2, "b")]
+    assert out.columns == ["k", "v", "n"]
