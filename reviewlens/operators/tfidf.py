@@ -195,21 +195,16 @@ def tfidf_long(
     """
     lookup = vocab.table.select("term", "term_index", "idf")
     pairs = weighted_pairs(docs.select(key_col, terms_col), key_col, terms_col, lookup, vocab.size)
-    per_key = pairs.groupBy(key_col).agg(
-        F.count_if(_copy_marker()).alias("_copies"),
-        F.collect_set(F.when(F.col("term_index").isNotNull(), F.struct("term_index", "term", "raw"))).alias("_set"),
-    )
-    entries = F.sort_array(F.array_distinct(F.col("_set")))
-    norm = F.sqrt(F.aggregate(entries, F.lit(0.0), lambda acc, e: acc + e["raw"] * e["raw"]))
-    weighted = per_key.filter(F.size("_set") > 0).select(
-        key_col, "_copies",
-        F.transform(entries, lambda e: F.struct(
-            e["term_index"].alias("term_index"), e["term"].alias("term"), (e["raw"] / norm).alias("tfidf")
-        )).alias("_weights"),
+    # Copies of a key hold the same terms: collapse them per (key, term), map-side first.
+    per_term = pairs.filter(F.col("term_index").isNotNull()).groupBy(key_col, "term_index", "term").agg(
+        F.count(F.lit(1)).alias("_copies"), F.first("raw").alias("raw")
     )
+    # The window then sees one row per distinct term of a key, however many copies it has.
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key_col)))
+    weighted = per_term.select(key_col, "term_index", "term", "_copies", (F.col("raw") / norm).alias("tfidf"))
     if expand:
         weighted = expand_copies(weighted, "_copies")
-    return weighted.select(key_col, F.inline("_weights"))
+    return weighted.drop("_copies")
 
 
 def matrix_stats(docs: DataFrame, vocab: Vocabulary, terms_col: str = "tokens") -> DataFrame:
