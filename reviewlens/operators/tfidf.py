@@ -231,5 +231,44 @@ def top_tfidf_terms(weights: DataFrame, n_docs: int, top_n: int = 20) -> DataFra
     return top.select(rank.cast("int").alias("rank"), "term", "mean_tfidf")
 
 
+def document_frequencies(texts: DataFrame, vocab: Vocabulary, words_col: str) -> DataFrame:
+    """(term_index, term, doc_freq): rows whose word array holds each vocabulary term, copies included.
+
+    Each row contributes its distinct words once; a broadcast semi-join keeps
+    vocabulary terms only, so the shuffle carries per-task partial counts of
+    at most V keys.
+    """
+    words = texts.select(F.explode(F.array_distinct(F.col(words_col))).alias("term"))
+    known = words.join(bounded_broadcast(vocab.table.select("term"), vocab.size), "term", "left_semi")
+    counts = known.groupBy("term").agg(F.count(F.lit(1)).alias("_n"))
+    return vocab.table.select("term_index", "term").join(counts, "term", "left").select(
+        "term_index", "term", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("doc_freq")
+    )
+
+
+def drift(saved: DataFrame, current: DataFrame, n_saved: int, n_current: int) -> DataFrame:
+    """Per term: share of documents holding it when saved and now, and the smoothed log ratio.
+
+    ``saved`` and ``current`` hold (term_index, term, doc_freq).  Shares use
+    add-half smoothing, so terms absent on one side still get a finite ratio.
+    Rank 1 is the term whose share moved most.
+    """
+    joined = saved.select("term_index", "term", F.col("doc_freq").alias("saved_df")).join(
+        current.select("term_index", F.col("doc_freq").alias("current_df")), "term_index", "left"
+    ).fillna(0, ["current_df"])
+    saved_share = (F.col("saved_df") + 0.5) / float(n_saved + 1)
+    current_share = (F.col("current_df") + 0.5) / float(n_current + 1)
+    out = joined.select(
+        "term_index", "term",
+        (F.col("saved_df") / float(max(n_saved, 1))).alias("saved_share"),
+        (F.col("current_df") / float(max(n_current, 1))).alias("current_share"),
+        F.log(current_share / saved_share).alias("log_ratio"),
+    )
+    # One row per vocabulary term: a bounded table, so one ordered window is fine.
+    # Rounded before ranking so ratios equal up to floating-point noise tie and fall back to the term.
+    rank = F.row_number().over(Window.orderBy(F.round(F.abs("log_ratio"), 12).desc(), F.col("term").asc()))
+    return out.withColumn("rank", rank.cast("int"))
+
+
 def empty_vocabulary(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], VOCABULARY_SCHEMA)

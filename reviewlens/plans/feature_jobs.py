@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import clean_text, tokenize, word_ngrams
 from reviewlens.operators import tfidf
-from reviewlens.plans.inputs import cleaned_binary_reviews, submissions, table
+from reviewlens.plans.inputs import cleaned_binary_reviews, review_rows, submissions, table
 
 
 def tokenized_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +73,17 @@ def tfidf_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = subs.select(F.col("submission_id"), words.alias("words"))
     # Copies of a submission are identical; each distinct submission is weighted once.
     return tfidf.tfidf_long(docs, vocab, "submission_id", "words", expand=False)
+
+
+def vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each saved term's document share in the landed reviews moved from training.
+
+    Every landed row counts (copies included), cleaned as the model cleans;
+    the saved share is the saved doc_freq over the saved model's training rows.
+    """
+    vocab = saved_vocabulary(spark, tables_dir)
+    n_train = int(table(spark, tables_dir, "saved_model").select("settings.n_train").first()[0])
+    rows = review_rows(spark, tables_dir).select(F.split(clean_text("review_text"), " ").alias("words")).persist()
+    current = tfidf.document_frequencies(rows, vocab, "words")
+    saved = vocab.table.select("term_index", "term", "doc_freq")
+    return tfidf.drift(saved, current, n_train, rows.count())

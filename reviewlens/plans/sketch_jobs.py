@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import clean_text, tokenize
 from reviewlens.operators import evaluation as E
-from reviewlens.operators.tfidf import bounded_broadcast
+from reviewlens.operators import tfidf
 from reviewlens.plans.evaluation_jobs import scored
 from reviewlens.plans.feature_jobs import saved_vocabulary
 from reviewlens.plans.inputs import review_rows
@@ -60,15 +60,9 @@ def approx_text_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_doc_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab = saved_vocabulary(spark, tables_dir)
     rows = review_rows(spark, tables_dir)
-    words = F.array_distinct(F.filter(F.split(clean_text("review_text"), " "), lambda w: w != ""))
-    terms = rows.select(F.explode(words).alias("term"))
-    known = terms.join(bounded_broadcast(vocab.table.select("term"), vocab.size), "term", "left_semi")
-    counts = known.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        vocab.table.select("term_index", "term")
-        .join(counts, "term", "left")
-        .select("term_index", "term", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("doc_freq_estimate"))
-    )
+    texts = rows.select(F.split(clean_text("review_text"), " ").alias("words"))
+    freq = tfidf.document_frequencies(texts, vocab, "words")
+    return freq.select("term_index", "term", F.col("doc_freq").alias("doc_freq_estimate"))
 
 
 def approx_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:

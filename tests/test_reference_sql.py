@@ -42,6 +42,7 @@ JOBS = {
     "confidence_band_counts": scoring_jobs.confidence_band_counts,
     "product_sentiment_summary": scoring_jobs.product_sentiment_summary,
     "tfidf_transform": feature_jobs.tfidf_transform,
+    "vocabulary_drift": feature_jobs.vocabulary_drift,
 }
 
 STATEMENTS = oracle.statements()
