@@ -1,8 +1,8 @@
-"""Every job that has a reference SQL statement returns the same rows as DuckDB does."""
+"""Every job that has a SQL statement of its result returns the same rows as DuckDB does."""
 
 import pytest
 
-from reviewlens import oracle
+from reviewlens import statements
 from reviewlens.plans import (
     evaluation_jobs,
     feature_jobs,
@@ -45,7 +45,7 @@ JOBS = {
     "vocabulary_drift": feature_jobs.vocabulary_drift,
 }
 
-STATEMENTS = oracle.statements()
+STATEMENTS = statements.statements()
 
 
 def test_every_statement_has_a_job():
@@ -53,10 +53,10 @@ def test_every_statement_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_statement(spark, sf001, name):
     compare(JOBS[name](spark, sf001), sf001, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_sql_statement_on_odd_rows(spark, odd_dir, name):
     compare(JOBS[name](spark, odd_dir), odd_dir, STATEMENTS[name])
