@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.plans.inputs import table
 from reviewlens.session import work_folder
@@ -23,7 +24,8 @@ def read_reviews_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     files = review_files(spark, tables_dir)
     records = tsv.parse_review_files(files).persist()
-    tsv.per_file_counts(files, records).collect()
+    # Evaluates every file's check without bringing per-file rows to the driver.
+    tsv.per_file_counts(files, records).agg(F.sum("rows_kept")).collect()
     return tsv.kept_records(records)
 
 
