@@ -102,6 +102,7 @@ def training_vectors(docs: DataFrame, vocab: Vocabulary, key_col: str, terms_col
     """
     lookup = vocab.table.select("term", "term_index", "idf")
     pairs = weighted_pairs(docs.select(key_col, label_col, terms_col), key_col, terms_col, lookup, vocab.size)
+    pairs = pairs.filter(F.col("term_index").isNotNull() | _copy_marker())
     grouped = pairs.groupBy(key_col, label_col).agg(
         F.count_if(_copy_marker()).alias("copies"),
         F.collect_set(F.when(F.col("term_index").isNotNull(), F.struct("term_index", "raw"))).alias("_list"),
@@ -202,6 +203,8 @@ def score_terms(
     lookup = model.lookup()
     pairs = weighted_pairs(docs.select(key_col, *carry, words_col), key_col, words_col, lookup, model.vocabulary.size)
     coef_cols = [f"c{k}" for k in range(model.n_rows)]
+    # Unknown words carry nothing but the copy marker: drop them before the shuffle.
+    pairs = pairs.filter(F.col("idf").isNotNull() | _copy_marker())
     agg = pairs.groupBy(key_col, *carry).agg(
         F.count_if(_copy_marker()).alias("_copies"),
         F.collect_set(F.when(F.col("idf").isNotNull(), F.struct("term", "raw", *coef_cols))).alias("_entries"),
