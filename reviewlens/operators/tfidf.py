@@ -58,12 +58,23 @@ def term_statistics(docs: DataFrame, terms_col: str = "tokens") -> DataFrame:
     Partial aggregation on each task collapses frequent terms before the
     shuffle, so a term found in every document is not a hot key.
     """
-    pairs = with_term_counts(docs.select(terms_col), terms_col, "_tc").select(F.inline("_tc"))
+    pairs = _counted_terms(docs, terms_col)
     return pairs.groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").cast("bigint").alias("term_freq")
     )
 
 
+def _counted_terms(docs: DataFrame, terms_col: str) -> DataFrame:
+    """(term, tf) rows of every document.
+
+    The outer generator is deliberate: a plain one makes the optimizer add a
+    non-empty-array filter below the projection, which would compute the
+    term counts twice.
+    """
+    counted = with_term_counts(docs.select(terms_col), terms_col, "_tc")
+    return counted.select(F.inline_outer("_tc")).filter(F.col("term").isNotNull())
+
+
 def _df_bound(value: float | int, n_docs: int) -> float:
     return float(value) if isinstance(value, int) and not isinstance(value, bool) else float(value) * n_docs
 
@@ -210,7 +221,7 @@ def tfidf_long(
 def matrix_stats(docs: DataFrame, vocab: Vocabulary, terms_col: str = "tokens") -> DataFrame:
     """Documents, vocabulary size, non-zero cells and sparsity (percent) of the weight matrix."""
     lookup = vocab.table.select("term")
-    pairs = with_term_counts(docs.select(terms_col), terms_col, "_tc").select(F.inline("_tc"))
+    pairs = _counted_terms(docs, terms_col)
     nonzeros = pairs.join(bounded_broadcast(lookup, vocab.size), "term").agg(F.count(F.lit(1)).alias("nonzeros"))
     cells = float(vocab.n_docs) * float(vocab.size)
     return nonzeros.select(
@@ -238,7 +249,9 @@ def document_frequencies(texts: DataFrame, vocab: Vocabulary, words_col: str) ->
     vocabulary terms only, so the shuffle carries per-task partial counts of
     at most V keys.
     """
-    words = texts.select(F.explode(F.array_distinct(F.col(words_col))).alias("term"))
+    words = texts.select(F.explode_outer(F.array_distinct(F.col(words_col))).alias("term")).filter(
+        F.col("term").isNotNull()
+    )
     known = words.join(bounded_broadcast(vocab.table.select("term"), vocab.size), "term", "left_semi")
     counts = known.groupBy("term").agg(F.count(F.lit(1)).alias("_n"))
     return vocab.table.select("term_index", "term").join(counts, "term", "left").select(

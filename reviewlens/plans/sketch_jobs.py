@@ -29,7 +29,9 @@ HLL_LG_K = 16
 
 def _all_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = review_rows(spark, tables_dir)
-    return rows.select(F.explode(tokenize(clean_text("review_text"), ascii_input=True)).alias("term"))
+    # An outer generator keeps the optimizer from re-running cleaning in an inferred filter.
+    tokens = rows.select(F.explode_outer(tokenize(clean_text("review_text"), ascii_input=True)).alias("term"))
+    return tokens.filter(F.col("term").isNotNull())
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, top_n: int = TOP_TERMS) -> DataFrame:
