@@ -25,18 +25,19 @@ def preprocess_reviews(
     remove_stop_words: bool = False,
 ) -> DataFrame:
     """Add ``cleaned_text`` and drop rows that clean to nothing; other columns stay as they are."""
-    cleaned = with_cleaned_text(df, text_col, "cleaned_text", lowercase, remove_stop_words)
+    expr = clean_text(text_col, lowercase=lowercase, remove_stop_words=remove_stop_words)
+    # The filter would otherwise be pushed below the projection with the cleaning
+    # expression inlined, cleaning every row twice; a one-element outer generate
+    # produces the column once and keeps the filter above it.
+    cleaned = df.select("*", F.explode_outer(F.array(expr)).alias("cleaned_text"))
     return cleaned.filter(F.length("cleaned_text") > 0)
 
 
 def cleaning_report(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Rows read, rows removed because they clean to nothing, and rows remaining."""
     empty = F.length(clean_text(text_col)) == 0
-    return df.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(empty).alias("rows_removed"),
-        F.count_if(~empty).alias("rows_remaining"),
-    )
+    counts = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(empty).alias("rows_removed"))
+    return counts.select("rows_read", "rows_removed", (F.col("rows_read") - F.col("rows_removed")).alias("rows_remaining"))
 
 
 def empty_reason(text_col: str = "text") -> F.Column:
