@@ -89,9 +89,13 @@ def class_count_check(class_counts: dict) -> None:
         )
 
 
-@F.udf(VectorUDT())
-def _sparse_vector(size, indices, values):
-    return SparseVector(size, indices or [], values or [])
+def _make_sparse_vector(size, indices, values):
+    return SparseVector(size, [] if indices is None else list(indices), [] if values is None else list(values))
+
+
+# MLlib needs vector rows, and Spark has no column function that builds a sparse
+# vector; this small helper does only that, with Arrow batches to and from Python.
+_sparse_vector = F.udf(_make_sparse_vector, VectorUDT(), useArrow=True)
 
 
 def training_vectors(docs: DataFrame, vocab: Vocabulary, key_col: str, terms_col: str, label_col: str) -> DataFrame:
