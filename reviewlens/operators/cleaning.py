@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import WHITESPACE_CLASS, clean_text, strip_html
+from reviewlens.functions.text import WHITESPACE_CLASS, clean_text
 
 
 def with_cleaned_text(
@@ -51,8 +51,3 @@ def empty_text_quarantine(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Rows whose text cleans to nothing, with the reason, so they are set aside visibly."""
     empty = F.length(clean_text(text_col)) == 0
     return df.filter(empty).withColumn("reason", empty_reason(text_col))
-
-
-def has_letters_outside_tags(text_col: str = "text") -> F.Column:
-    """True when something outside tags lower-cases to an ASCII letter."""
-    return F.lower(strip_html(text_col)).rlike("[a-z]")
