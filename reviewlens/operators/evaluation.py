@@ -170,13 +170,13 @@ def roc_curve(pred: DataFrame, label_col: str = "label", score_col: str = "p1",
 def curve_from_counts(counts: DataFrame) -> DataFrame:
     """Thinned ROC points from (score, pos, neg) rows."""
     spark = counts.sparkSession
-    n_scores = counts.count()
+    stats = counts.agg(F.count(F.lit(1)).alias("n"), F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
+    n_scores = int(stats["n"])
     schema = "point int, threshold double, fpr double, tpr double"
     if n_scores == 0:
         return spark.createDataFrame([], schema)
     cum = running_sums(counts, "score", ["pos", "neg"], n_scores, descending=True)
-    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
-    n_pos, n_neg = int(totals["P"]), int(totals["N"])
+    n_pos, n_neg = int(stats["P"]), int(stats["N"])
     order = Window.partitionBy("_bucket").orderBy(F.col("score").desc())
     with_next = cum.withColumn("_next_pos", F.lead("pos").over(order)).withColumn("_next_neg", F.lead("neg").over(order))
     firsts = with_next.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1).select(
