@@ -26,6 +26,8 @@ from reviewlens.operators.copies import expand_copies
 BROADCAST_ROW_LIMIT = 2_000_000
 
 VOCABULARY_SCHEMA = "term_index int, term string, doc_freq bigint, term_freq bigint, idf double"
+# Above this many terms, ordering the vocabulary is spread over range partitions.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
@@ -157,7 +159,10 @@ def feature_names(vocab: Vocabulary) -> DataFrame:
     """Terms in feature column order (ascending code points), with their 0-based position."""
     if vocab is None or vocab.size == 0:
         raise ValueError("the vectorizer is not fitted")
-    # The vocabulary is bounded (it is broadcast for weighting), so one ordered window suffices.
+    if vocab.size > SINGLE_TASK_ROWS:
+        ranked = _alphabetical_index(vocab.table.select("term", "doc_freq", "term_freq", "idf"), vocab.size)
+        return ranked.select(F.col("term_index").alias("position"), "term")
+    # A capped vocabulary is small, so one ordered window suffices.
     pos = F.row_number().over(Window.orderBy("term")) - 1
     return vocab.table.select(pos.cast("int").alias("position"), "term")
 

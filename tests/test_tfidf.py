@@ -89,3 +89,10 @@ def test_hot_copy_group_is_expanded_in_chunks(spark):
     out = expand_copies(df, "n", chunk=3)
     assert sorted((r["k"], r["v"]) for r in out.collect()) == [(1, "a")] * 7 + [(2, "b")]
     assert out.columns == ["k", "v", "n"]
+
+
+def test_feature_names_of_a_large_vocabulary_use_range_partitions(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "SINGLE_TASK_ROWS", 2)
+    table = spark.createDataFrame([(0, "b", 1, 1, 1.0), (1, "a", 1, 1, 1.0), (2, "c", 1, 1, 1.0)], tfidf.VOCABULARY_SCHEMA)
+    names = tfidf.feature_names(tfidf.vocabulary_from_table(table)).orderBy("position").collect()
+    assert [(r["position"], r["term"]) for r in names] == [(0, "a"), (1, "b"), (2, "c")]
