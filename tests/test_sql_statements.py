@@ -8,6 +8,7 @@ from reviewlens.plans import (
     feature_jobs,
     label_jobs,
     model_jobs,
+    monitoring_jobs,
     scoring_jobs,
     text_jobs,
 )
@@ -43,6 +44,7 @@ JOBS = {
     "product_sentiment_summary": scoring_jobs.product_sentiment_summary,
     "tfidf_transform": feature_jobs.tfidf_transform,
     "vocabulary_drift": feature_jobs.vocabulary_drift,
+    "late_submission_report": monitoring_jobs.late_submission_report,
 }
 
 STATEMENTS = statements.statements()
