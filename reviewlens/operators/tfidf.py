@@ -44,9 +44,6 @@ class Vocabulary:
     size: int
     settings: dict = field(default_factory=dict)
 
-    def terms(self) -> DataFrame:
-        return bounded_broadcast(self.table, self.size)
-
 
 def idf_column(doc_freq: F.Column | str, n_docs: int) -> F.Column:
     """Smoothed inverse document frequency: ln((1 + N) / (1 + df)) + 1."""
