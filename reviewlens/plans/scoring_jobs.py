@@ -53,6 +53,26 @@ def product_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def reviewer_sentiment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewer code: reviews, scored reviews, predicted negatives and mean positive probability.
+
+    Reviewer codes are skewed (a few write many reviews); each review is
+    scored once per review id first, and the per-reviewer aggregation is then
+    collapsed map-side before its shuffle.  Null codes form one group.
+    """
+    rows = review_rows(spark, tables_dir).select(
+        "review_id", "review_text", F.trim(F.col("reviewer_code")).alias("reviewer_code")
+    )
+    scored = score_landed_reviews(rows, saved_model(spark, tables_dir), carry=["reviewer_code"])
+    ok = F.col("error").isNull()
+    return scored.groupBy("reviewer_code").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(ok).alias("scored"),
+        F.count_if(ok & (F.col("prediction") == 0)).alias("predicted_negative"),
+        F.avg(F.when(ok, F.col("p_positive"))).alias("mean_p_positive"),
+    )
+
+
 def band_counts(scored: DataFrame) -> DataFrame:
     """Submissions per (band, sentiment), errors as band 'Error'; share of all distinct submissions."""
     band = F.when(F.col("error").isNotNull(), F.lit("Error")).otherwise(confidence_band("confidence"))

@@ -45,6 +45,7 @@ JOBS = {
     "tfidf_transform": feature_jobs.tfidf_transform,
     "vocabulary_drift": feature_jobs.vocabulary_drift,
     "late_submission_report": monitoring_jobs.late_submission_report,
+    "reviewer_sentiment_profile": scoring_jobs.reviewer_sentiment_profile,
 }
 
 STATEMENTS = statements.statements()
