@@ -9,6 +9,7 @@ from reviewlens.functions.text import tokenize
 from reviewlens.operators import model as M
 from reviewlens.operators import tfidf
 
+# Five made-up reviews; "rare" occurs once, so min_df prunes it.
 CORPUS = [(1, "good good tea", 1), (2, "good coffee", 1), (3, "bad tea", 0), (4, "bad bad bad coffee tea", 0), (5, "rare", 1)]
 
 

@@ -12,6 +12,7 @@ def one_col(spark, values, expr, dtype="string"):
 
 
 def test_clean_text_examples(spark):
+    # Made-up review snippets with tags, entities, digits and accents.
     values = [
         "Great<br />taste!", "Don't buy: 2 of 10 broke", "Café  très\tbon", "a < b and c > d",
         "Tom &amp; Jerry", "<script>var x</script>ok", "x<>y <3", "12345 !!!", None,

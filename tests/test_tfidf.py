@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import tokenize
 from reviewlens.operators import tfidf
 
-# Five tiny reviews; 'rare' occurs once and is pruned by min_df.
+# Five made-up tiny reviews; 'rare' occurs once and is pruned by min_df.
 CORPUS = [(1, "good good tea", 1), (2, "good coffee", 1), (3, "bad tea", 0), (4, "bad bad bad coffee tea", 0), (5, "rare", 1)]
 
 
