@@ -24,6 +24,8 @@ from reviewlens.operators.copies import expand_copies
 TARGET_BUCKET_ROWS = 500_000
 MAX_BUCKETS = 1 << 16
 MAX_CLASSES = 10_000
+# Largest (class, bucket) offsets table the split broadcasts.
+MAX_OFFSET_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,8 @@ def stratified_split(
     class_counts = {int(r[label_col]): int(r["n"]) for r in counts_rows}
     quotas = split_quotas(class_counts, test_size)
     total = sum(class_counts.values())
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(total / target_bucket_rows)))
+    # The offsets table (classes x buckets rows) is broadcast, so its size is capped here.
+    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(total / target_bucket_rows), MAX_OFFSET_ROWS // len(class_counts)))
 
     keyed = df.withColumn("_h", _order_key(seed, id_col)).withColumn(
         "_bucket", F.pmod(F.col("_h"), F.lit(n_buckets)).cast("int")
@@ -104,7 +107,7 @@ def stratified_split(
     quota_df = spark.createDataFrame(
         [(q.label, q.test) for q in quotas], f"{label_col} int, _quota long"
     )
-    # At most classes x buckets rows: a bounded table, safe to broadcast.
+    # At most MAX_OFFSET_ROWS (class, bucket) rows: a bounded table, safe to broadcast.
     bucket_sizes = keyed.groupBy(label_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(label_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
