@@ -134,15 +134,17 @@ def train_logreg(
     max_iter: int = 1000,
     tol: float = 1e-9,
     class_names: list[str] | None = None,
+    class_counts: dict[int, int] | None = None,
 ) -> SentimentModel:
     """Fit L2 logistic regression (binomial for two classes, multinomial for more).
 
     Fails before fitting when only one class is present.  Classes map to
-    0..k-1 in sorted order.
+    0..k-1 in sorted order.  ``class_counts`` (rows per class), when already
+    known, saves a counting pass.
     """
     spark = docs.sparkSession
-    counts = {int(r[label_col]): int(r["n"]) for r in
-              docs.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).limit(10_001).collect()}
+    counts = class_counts or {int(r[label_col]): int(r["n"]) for r in
+                              docs.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).limit(10_001).collect()}
     class_count_check(counts)
     classes = sorted(counts)
     n_rows = sum(counts.values())

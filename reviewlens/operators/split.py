@@ -80,7 +80,19 @@ def stratified_split(
     seed: int = 42,
     target_bucket_rows: int = TARGET_BUCKET_ROWS,
 ) -> DataFrame:
-    """Add ``split`` ('train'/'test') so that per-class sizes equal the stratified quotas.
+    """Add ``split`` ('train'/'test') so that per-class sizes equal the stratified quotas."""
+    return stratified_split_with_quotas(df, label_col, id_col, test_size, seed, target_bucket_rows)[0]
+
+
+def stratified_split_with_quotas(
+    df: DataFrame,
+    label_col: str = "sentiment",
+    id_col: str = "id",
+    test_size: float = 0.2,
+    seed: int = 42,
+    target_bucket_rows: int = TARGET_BUCKET_ROWS,
+) -> tuple[DataFrame, list[SplitQuota]]:
+    """The split and the per-class quotas it meets (known before any row is placed).
 
     Membership depends only on the seed and each row's id and label, never on
     row order or partitioning.  Rows sharing an id are identical copies; each
@@ -126,7 +138,7 @@ def stratified_split(
     tagged = keyed.join(F.broadcast(offsets), [label_col, "_bucket"])
     helper = ["_h", "_bucket", "_status", "_remaining"]
     direct = tagged.filter(F.col("_status") != "boundary").withColumn("split", F.col("_status")).drop(*helper)
-    return direct.unionByName(_split_boundary(tagged, df.columns, label_col, id_col))
+    return direct.unionByName(_split_boundary(tagged, df.columns, label_col, id_col)), quotas
 
 
 def _split_boundary(tagged: DataFrame, columns: list[str], label_col: str, id_col: str) -> DataFrame:

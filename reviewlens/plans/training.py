@@ -50,15 +50,17 @@ def fit_and_evaluate(
     Returns the model and the (metric, value) summary over the test rows.
     """
     reviews = reviews.persist()
-    split = S.stratified_split(reviews, "sentiment", "id", test_size, seed)
+    split, quotas = S.stratified_split_with_quotas(reviews, "sentiment", "id", test_size, seed)
     split = split.withColumn("tokens", tokenize("cleaned_text", ascii_input=True)).persist()
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
-    vocab = tfidf.fit_vocabulary(train, "tokens", min_df=2, max_df=0.95, max_features=5000)
+    train_counts = {q.label: q.train for q in quotas}
+    vocab = tfidf.fit_vocabulary(train, "tokens", min_df=2, max_df=0.95, max_features=5000,
+                                 n_docs=sum(train_counts.values()))
     vocab.settings.update({"lowercase": True, "remove_stopwords": False})
     classes = sorted(class_names)
     model = M.train_logreg(train, vocab, "id", "tokens", "sentiment", c=c,
-                           class_names=[class_names[k] for k in classes])
+                           class_names=[class_names[k] for k in classes], class_counts=train_counts)
     artifacts.save_artifacts(model, f"{out_folder}/artifacts")
     store.write_table(model.vocabulary.table, f"{out_folder}/vocabulary", "vocabulary")
     store.write_table(M.top_coefficients(model.coefficients, model.vocabulary.table, top_n),
