@@ -8,10 +8,12 @@ function.  The classifier's own path never needs it: cleaned text is ASCII.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -233,3 +235,8 @@ def confidence_band(confidence: Column | str) -> Column:
         .when(conf >= 0.6, "Moderate")
         .when(conf.isNotNull(), "Low")
     )
+
+
+# Executors run the Python helpers above without this package installed:
+# ship this module's functions by value with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,8 +11,10 @@ same way on batches and streams.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, field
 
+from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
@@ -344,3 +346,8 @@ def coefficient_table(model: SentimentModel) -> DataFrame:
         .join(F.broadcast(intercepts), "coef_row")
         .select("coef_row", "term_index", "term", "coefficient", "intercept")
     )
+
+
+# Executors run the Python helpers above without this package installed:
+# ship this module's functions by value with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

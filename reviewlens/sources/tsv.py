@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import codecs
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +48,16 @@ def _replace_each_byte(err: UnicodeDecodeError) -> tuple[str, int]:
     return "\ufffd" * (err.end - err.start), err.end
 
 
-codecs.register_error("reviewlens-replace-each-byte", _replace_each_byte)
+_ERROR_HANDLER = "reviewlens-replace-each-byte"
 
 
 def decode_utf8(content: bytes) -> str:
-    return bytes(content).decode("utf-8", errors="reviewlens-replace-each-byte")
+    """UTF-8 text with one U+FFFD per undecodable byte."""
+    try:
+        codecs.lookup_error(_ERROR_HANDLER)
+    except LookupError:
+        codecs.register_error(_ERROR_HANDLER, _replace_each_byte)
+    return bytes(content).decode("utf-8", errors=_ERROR_HANDLER)
 
 
 def parse_records(text: str) -> Iterator[tuple[int, list[str]]]:
@@ -150,3 +157,8 @@ def per_file_counts(files: DataFrame, records: DataFrame) -> DataFrame:
         F.col("rows_skipped").cast("bigint").alias("rows_skipped"),
         F.col("null_text").cast("bigint").alias("null_text"),
     )
+
+
+# Executors run the Python helpers above without this package installed:
+# ship this module's functions by value with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
