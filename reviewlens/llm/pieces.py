@@ -21,15 +21,19 @@ from pyspark.sql import DataFrame
 from reviewlens.llm.batches import append_columns
 
 SPACE = "▁"
-MEMO_SIZE = 500_000
+MEMO_SIZE = 1_000_000
 HEAD = 4
 
 
+Edge = list[tuple[str, float]]
+
+
 @dataclass
 class PieceModel:
-    """What the transducer needs of a model file."""
+    """What the transducer needs of a model file; `edges` holds what `edges_of` says of each piece."""
 
     scores: dict[str, float]
+    edges: dict[str, tuple[Edge, Edge]]
     ids: dict[str, int]
     byte_ids: list[int]
     unknown_id: int
@@ -38,6 +42,30 @@ class PieceModel:
     squeeze_spaces: bool
 
 
+def edges_of(piece: str, score_of: Callable[[str], float | None]) -> tuple[Edge, Edge]:
+    """The parts that stand first and last while the model builds a piece, each with the score
+    of the merge that ends it. Merges go by falling score, the leftmost first."""
+    parts, first, final, before = list(piece), [], [], math.inf
+    while True:
+        best, place = -math.inf, -1
+        for i in range(len(parts) - 1):
+            score = score_of(parts[i] + parts[i + 1])
+            if score is not None and score > best:
+                best, place = score, i
+        if place < 0:
+            break
+        if best > before:
+            raise ValueError(f"piece {piece!r}: a longer piece scores above its parts")
+        if place == 0:
+            first.append((parts[0], best))
+        if place == len(parts) - 2:
+            final.append((parts[-1], best))
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        before = best
+    whole = [(piece, -math.inf)] if len(parts) == 1 else []
+    return (first + whole, final + whole) if whole else ([], [])
+
+
 def read_model(path: str) -> PieceModel:
     """Read a byte-pair SentencePiece model file that normalises by white space rules only."""
     from sentencepiece import sentencepiece_model_pb2 as proto
@@ -57,8 +85,10 @@ def read_model(path: str) -> PieceModel:
         outputs[i] = bytes([byte])
     unknown = next(i for i, p in enumerate(model.pieces) if p.type == kinds.UNKNOWN)
     outputs[unknown] = model.trainer_spec.unk_surface.encode()
+    scores = {p: model.pieces[i].score for p, i in normal.items()}
     return PieceModel(
-        {p: model.pieces[i].score for p, i in normal.items()},
+        scores,
+        {p: edges_of(p, scores.get) for p in scores},
         normal,
         [of_byte[b] for b in range(256)] if len(of_byte) == 256 else [],
         unknown,
@@ -70,7 +100,7 @@ def read_model(path: str) -> PieceModel:
 
 def make_encoder(model: PieceModel) -> Callable[[str], list[int]]:
     """Compile the transducer; the returned function gives a text's piece ids."""
-    scores = model.scores
+    scores, edges = model.scores, model.edges
     score_of = scores.get
     longer: dict[str, set[int]] = {}
     for piece in scores:
@@ -78,32 +108,7 @@ def make_encoder(model: PieceModel) -> Callable[[str], list[int]]:
             longer.setdefault(piece[:HEAD], set()).add(len(piece))
     arcs: dict[str, tuple[int, ...]] = {}  # lengths to try where the next characters are these
     follows: dict[tuple[str, str], bool] = {}
-    edges: dict[str, tuple[list[tuple[str, float]], list[tuple[str, float]]]] = {"": ([], [])}
     memo: dict[str, tuple[int, ...]] = {}
-    tails: dict[tuple[str, str], tuple[int, ...]] = {}  # what follows a first piece: endings recur
-
-    def edges_of(piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
-        """The parts that stand first and last while the model builds a piece, each with the score
-        of the merge that ends it. Merges go by falling score, the leftmost first."""
-        parts, first, final, before = list(piece), [], [], math.inf
-        while True:
-            best, place = -math.inf, -1
-            for i in range(len(parts) - 1):
-                score = score_of(parts[i] + parts[i + 1])
-                if score is not None and score > best:
-                    best, place = score, i
-            if place < 0:
-                break
-            if best > before:
-                raise ValueError(f"piece {piece!r}: a longer piece scores above its parts")
-            if place == 0:
-                first.append((parts[0], best))
-            if place == len(parts) - 2:
-                final.append((parts[-1], best))
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-            before = best
-        whole = [(piece, -math.inf)] if len(parts) == 1 else []
-        return (first + whole, final + whole) if whole else ([], [])
 
     def arc_lengths(head: str) -> tuple[int, ...]:
         if len(arcs) > MEMO_SIZE:
@@ -119,12 +124,11 @@ def make_encoder(model: PieceModel) -> Callable[[str], list[int]]:
         """
         if len(follows) > MEMO_SIZE:
             follows.clear()
-        for x in (last, piece):
-            if x not in edges:
-                edges[x] = edges_of(x)
-        known = bool(edges[piece][0])
-        for right, right_end in edges[piece][0]:
-            for left, left_end in edges[last][1]:
+        alone = [(piece, -math.inf)]
+        starts = edges[piece][0] if piece in edges else alone  # a character that is no piece stays alone
+        known = bool(starts)
+        for right, right_end in starts:
+            for left, left_end in edges[last][1] if last in edges else ():
                 score = score_of(left + right)
                 if score is not None and score > left_end and score >= right_end:
                     known = False
@@ -155,20 +159,12 @@ def make_encoder(model: PieceModel) -> Callable[[str], list[int]]:
                 if free(last, piece) if known is None else known:
                     path.append(piece)
                     last, at = piece, after
-                    if len(path) == 1 and (rest := tails.get((piece, part[after:]))):
-                        return (*symbols(piece), *rest)
                     break
             else:
                 stuck.add(at)
                 at -= len(path.pop())
                 last = path[-1] if path else ""
-        found = tuple(chain.from_iterable(map(symbols, path)))
-        if 2 < len(path) < HEAD * HEAD:
-            if len(tails) > MEMO_SIZE:
-                tails.clear()
-            first = symbols(path[0])
-            tails[path[0], part[len(path[0]) :]] = found[len(first) :]
-        return found
+        return tuple(chain.from_iterable(map(symbols, path)))
 
     # No piece reaches from a word into the next white space, so parts of a text are cut apart there.
     joins_words = any(SPACE in p.lstrip(SPACE) for p in scores)
@@ -181,17 +177,17 @@ def make_encoder(model: PieceModel) -> Callable[[str], list[int]]:
         if not text:
             return []
         text = text.replace(" ", SPACE)
-        ids: list[int] = []
-        for part in cut.findall(SPACE + text if model.leading_space else text):
-            found = memo.get(part)
-            if found is None:
-                found = shortest_path(part)
-                if len(memo) > MEMO_SIZE:
-                    memo.clear()
-                if len(part) <= 32:
-                    memo[part] = found
-            ids += found
-        return ids
+        parts = cut.findall(SPACE + text if model.leading_space else text)
+        found = list(map(memo.get, parts))
+        if None in found:
+            for i, part in enumerate(parts):
+                if found[i] is None:
+                    found[i] = memo.get(part) or shortest_path(part)
+                    if len(part) <= 32:
+                        memo[part] = found[i]
+            if len(memo) > MEMO_SIZE:
+                memo.clear()
+        return list(chain.from_iterable(found))
 
     return encode
 
