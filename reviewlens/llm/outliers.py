@@ -24,6 +24,7 @@ CONSISTENCY = 1.48
 CUTOFF = 50.0
 STEPS = 4
 LEAST_GROUP = 50
+MAX_SENT_GROUPS = 100_000
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -113,11 +114,17 @@ def core_estimate(rows: DataFrame) -> DataFrame:
     return estimate.select("group", *[f"centre_{i}" for i in range(size)], *[f"factor_{i}_{j}" for i in range(size) for j in range(i + 1)])
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Join one row per group to the rows. Up to a checked number, groups go to all tasks, so a group
+    with a large share of the rows stays spread out."""
+    return rows.join(F.broadcast(groups) if groups.count() <= MAX_SENT_GROUPS else groups, "group", how)
+
+
 def with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     size = len(VECTOR)
     factor = [[F.col(f"factor_{i}_{j}") for j in range(i + 1)] for i in range(size)]
     distance = squared_distance([F.col(v) for v in VECTOR], [F.col(f"centre_{i}") for i in range(size)], factor)
-    return rows.join(estimate, "group", "left").withColumn("distance", distance).drop(*[c for c in estimate.columns if c != "group"])
+    return join_groups(rows, estimate, "left").withColumn("distance", distance).drop(*[c for c in estimate.columns if c != "group"])
 
 
 def robust_estimate(rows: DataFrame, steps: int = STEPS) -> DataFrame:
@@ -139,8 +146,8 @@ def robust_estimate(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     ).checkpoint()
     for _ in range(steps):
         placed = with_distance(rows, estimate)
-        limit = placed.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        estimate = core_estimate(placed.join(limit, "group").where("distance <= limit")).checkpoint()
+        limit = placed.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")).checkpoint()
+        estimate = core_estimate(join_groups(placed, limit).where("distance <= limit")).checkpoint()
     return estimate
 
 
