@@ -3,9 +3,8 @@
 Fitting uses MLlib's L-BFGS logistic regression with the objective
 ``C * sum(log-loss) + 0.5 * ||w||^2`` (``regParam = 1 / (C * n)``, no
 standardisation, unpenalised intercept).  Scoring does not go through MLlib:
-it is a broadcast join of each row's terms with a (term, idf, coefficients)
-lookup table and one aggregation keyed by row, so saved models score the
-same way on batches and streams.
+each row's words are looked up and weighted inside the row, without a shuffle,
+so saved models score the same way on batches and streams.
 """
 
 from __future__ import annotations
@@ -20,13 +19,11 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import confidence_band
-from reviewlens.operators.copies import expand_copies as expand_copy_rows
-from reviewlens.operators.tfidf import Vocabulary, bounded_broadcast, weighted_pairs
+from reviewlens.functions.text import clean_text, confidence_band, tokenize, word_ngrams
+from reviewlens.operators import row_weights
+from reviewlens.operators.tfidf import Vocabulary, bounded_broadcast, row_entries
 
 COEFFICIENT_SCHEMA = "coef_row int, term_index int, coefficient double"
-# Lookup tables up to this size are brought to the driver once and shipped as a local table.
-LOCAL_LOOKUP_ROWS = 200_000
 EMPTY_TEXT_ERROR = "text is empty after cleaning"
 # Training vectors per task during fitting (sparse rows of a few hundred terms: tens of MB).
 VECTORS_PER_TASK = 50_000
@@ -42,46 +39,40 @@ class SentimentModel:
     classes: list[int]
     class_names: list[str]
     settings: dict = field(default_factory=dict)
-    _lookup: DataFrame | None = None
+    _lookup: tuple[list[str], list[float], list[list[float]]] | None = None
 
     @property
     def n_rows(self) -> int:
         return len(self.intercepts)
 
-    def lookup(self) -> DataFrame:
-        """(term, term_index, idf, c0..c{k-1}) for every vocabulary term, built once per model."""
+    def lookup(self) -> tuple[list[str], list[float], list[list[float]]]:
+        """Terms in column order, their IDF weights and each coefficient row, read once per model.
+
+        Every task holds them while scoring; their number is the vocabulary's, which
+        ``max_features`` bounds.
+        """
         if self._lookup is None:
-            coef = self.coefficients.groupBy("term_index").agg(
-                *[F.max(F.when(F.col("coef_row") == k, F.col("coefficient"))).alias(f"c{k}")
-                  for k in range(self.n_rows)]
-            )
-            table = self.vocabulary.table.select("term", "term_index", "idf").join(coef, "term_index", "left")
-            table = table.select("term", "term_index", "idf",
-                                 *[F.coalesce(F.col(f"c{k}"), F.lit(0.0)).alias(f"c{k}") for k in range(self.n_rows)])
-            if self.vocabulary.size <= LOCAL_LOOKUP_ROWS:
-                spark = table.sparkSession
-                self._lookup = spark.createDataFrame(table.collect(), table.schema)
-            else:
-                self._lookup = table.checkpoint()
+            terms = self.vocabulary.table.select("term_index", "term", "idf").orderBy("term_index").collect()
+            place = {r["term_index"]: i for i, r in enumerate(terms)}
+            weights = [[0.0] * len(terms) for _ in range(self.n_rows)]
+            for r in self.coefficients.select("coef_row", "term_index", "coefficient").collect():
+                if r["term_index"] in place:
+                    weights[r["coef_row"]][place[r["term_index"]]] = r["coefficient"]
+            self._lookup = [r["term"] for r in terms], [r["idf"] for r in terms], weights
         return self._lookup
 
 
-def _copy_marker() -> F.Column:
-    return F.col("_pos").isNull() | (F.col("_pos") == 0)
-
-
-def document_entries(entries_col: str) -> F.Column:
-    """One copy's (term, weight, ...) entries of a key, in term order.
-
-    Copies of a row contribute identical entries (collected as a set, so the
-    map-side partial aggregation already drops repeats), leaving exactly one document; folding the sorted entries inside the row makes the
-    sums independent of shuffle order, so equal texts get bit-identical scores.
-    """
-    return F.sort_array(F.array_distinct(F.col(entries_col)))
+def model_words(text: F.Column, settings: dict | None) -> F.Column:
+    """The words of cleaned text that a model may know: small letters, and n-grams if it has them."""
+    low, high = (settings or {}).get("ngram_min") or 1, (settings or {}).get("ngram_max") or 1
+    if high > 1:
+        return word_ngrams(tokenize(text, ascii_input=True), low, high)
+    return F.split(F.lower(text), " ")
 
 
-def _dot_with(coef_col: str):
-    return lambda acc, e: acc + e["raw"] * e[coef_col]
+def fit_partitions(n_rows: int, cores: int) -> int:
+    """Enough partitions to use every core and to keep each one's vectors small."""
+    return max(cores, math.ceil(n_rows / VECTORS_PER_TASK))
 
 
 def class_count_check(class_counts: dict) -> None:
@@ -101,28 +92,12 @@ _sparse_vector = F.udf(_make_sparse_vector, VectorUDT(), useArrow=True)
 
 
 def training_vectors(docs: DataFrame, vocab: Vocabulary, key_col: str, terms_col: str, label_col: str) -> DataFrame:
-    """One weighted row per key: (label, copies, features) with L2-normalised TF-IDF vectors.
-
-    Copies of a row become one vector with weight equal to the number of
-    copies, which leaves the fitting objective unchanged.
-    """
-    lookup = vocab.table.select("term", "term_index", "idf")
-    pairs = weighted_pairs(docs.select(key_col, label_col, terms_col), key_col, terms_col, lookup, vocab.size)
-    pairs = pairs.filter(F.col("term_index").isNotNull() | _copy_marker())
-    grouped = pairs.groupBy(key_col, label_col).agg(
-        F.count_if(_copy_marker()).alias("copies"),
-        F.collect_set(F.when(F.col("term_index").isNotNull(), F.struct("term_index", "raw"))).alias("_list"),
-    ).withColumn("_entries", document_entries("_list"))
-    norm = F.sqrt(F.aggregate("_entries", F.lit(0.0), lambda acc, e: acc + e["raw"] * e["raw"]))
-    return grouped.select(
+    """One row per input row, copies included: (key, label, features) with L2-normalised TF-IDF vectors."""
+    weighted = docs.select(key_col, label_col, row_entries(F.col(terms_col), vocab).alias("_entries"))
+    return weighted.select(
         key_col,
         label_col,
-        F.col("copies").cast("double").alias("copies"),
-        _sparse_vector(
-            F.lit(vocab.size),
-            F.transform("_entries", lambda e: e["term_index"]),
-            F.transform("_entries", lambda e: e["raw"] / norm),
-        ).alias("features"),
+        _sparse_vector(F.lit(vocab.size), F.col("_entries.term_index"), F.col("_entries.tfidf")).alias("features"),
     )
 
 
@@ -146,18 +121,18 @@ def train_logreg(
     """
     spark = docs.sparkSession
     counts = class_counts or {int(r[label_col]): int(r["n"]) for r in
-                              docs.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).limit(10_001).collect()}
+                              docs.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
     class_count_check(counts)
     classes = sorted(counts)
     n_rows = sum(counts.values())
     vectors = training_vectors(docs, vocab, key_col, terms_col, label_col)
     index = F.array_position(F.array(*[F.lit(k) for k in classes]), F.col(label_col)) - 1
     # Every L-BFGS pass runs one task per partition; size partitions by rows, not by the shuffle setting.
-    parts = max(1, math.ceil(n_rows / VECTORS_PER_TASK))
-    train = vectors.withColumn("_y", index.cast("double")).coalesce(parts).persist()
+    parts = fit_partitions(n_rows, spark.sparkContext.defaultParallelism)
+    train = vectors.withColumn("_y", index.cast("double")).repartition(parts).persist()
     family = "binomial" if len(classes) == 2 else "multinomial"
     lr = LogisticRegression(
-        featuresCol="features", labelCol="_y", weightCol="copies", maxIter=max_iter, tol=tol,
+        featuresCol="features", labelCol="_y", maxIter=max_iter, tol=tol,
         regParam=1.0 / (c * n_rows), elasticNetParam=0.0, standardization=False,
         fitIntercept=True, family=family,
     )
@@ -198,44 +173,29 @@ def score_terms(
     key_col: str,
     words_col: str,
     carry: list[str] | None = None,
-    expand_copies: bool = True,
+    every_copy: bool = True,
 ) -> DataFrame:
-    """Margins, probabilities and predicted class for every row of ``docs``.
+    """Probabilities and predicted class for every row of ``docs``.
 
-    ``docs`` holds a key, a word array and carried columns that are equal on
-    all copies of a key.  The result has the key, the carried columns,
-    ``prediction`` (a class label), ``probabilities`` (class order) and
-    ``_copies``; with ``expand_copies`` every copy gets its own row again.
+    ``docs`` holds a key, a word array and carried columns.  The result has the
+    key, the carried columns, ``prediction`` (a class label) and
+    ``probabilities`` (class order).  Without ``every_copy``, rows that share a
+    key are copies and yield one row; only the short scored rows are shuffled.
     """
     carry = carry or []
-    lookup = model.lookup()
-    pairs = weighted_pairs(docs.select(key_col, *carry, words_col), key_col, words_col, lookup, model.vocabulary.size)
-    coef_cols = [f"c{k}" for k in range(model.n_rows)]
-    # Unknown words carry nothing but the copy marker: drop them before the shuffle.
-    pairs = pairs.filter(F.col("idf").isNotNull() | _copy_marker())
-    agg = pairs.groupBy(key_col, *carry).agg(
-        F.count_if(_copy_marker()).alias("_copies"),
-        F.collect_set(F.when(F.col("idf").isNotNull(), F.struct("term", "raw", *coef_cols))).alias("_entries"),
-    )
-    entries = document_entries("_entries")
-    norm2 = F.aggregate(entries, F.lit(0.0), lambda acc, e: acc + e["raw"] * e["raw"])
-    agg = agg.withColumn("_norm2", norm2)
-    scale = F.when(F.col("_norm2") > 0, F.lit(1.0) / F.sqrt(F.col("_norm2"))).otherwise(F.lit(0.0))
+    scored = docs.select(key_col, *carry, row_weights.margins(F.col(words_col), *model.lookup()).alias("_sums"))
     for k in range(model.n_rows):
-        dot = F.aggregate(entries, F.lit(0.0), _dot_with(f"c{k}"))
-        agg = agg.withColumn(f"_m{k}", F.lit(model.intercepts[k]) + dot * scale)
+        scored = scored.withColumn(f"_m{k}", F.lit(model.intercepts[k]) + F.col("_sums")[k])
     probs, m0 = _probabilities(model)
     classes = F.array(*[F.lit(k) for k in model.classes])
     if model.n_rows == 1:
         pred_idx = F.when(m0 > 0, F.lit(1)).otherwise(F.lit(0))
     else:
         pred_idx = F.array_position(F.col("probabilities"), F.array_max("probabilities")).cast("int") - 1
-    scored = agg.withColumn("probabilities", probs)
+    scored = scored.withColumn("probabilities", probs)
     scored = scored.withColumn("prediction", F.element_at(classes, pred_idx + 1))
-    scored = scored.select(key_col, *carry, "prediction", "probabilities", "_m0", "_copies")
-    if expand_copies:
-        scored = expand_copy_rows(scored, "_copies")
-    return scored
+    scored = scored.select(key_col, *carry, "prediction", "probabilities")
+    return scored if every_copy else scored.dropDuplicates([key_col])
 
 
 def predict(
@@ -246,7 +206,7 @@ def predict(
     label_col: str | None = "sentiment",
 ) -> DataFrame:
     """(id, label, prediction, probabilities) for every cleaned row, copies included."""
-    words = F.filter(F.split(F.col(text_col), " "), lambda w: w != "")
+    words = model_words(F.col(text_col), model.settings)
     carry = [label_col] if label_col else []
     base = docs.select(key_col, *carry, words.alias("_words"))
     scored = score_terms(base, model, key_col, "_words", carry)
@@ -267,7 +227,7 @@ def score_texts(
     key_col: str = "id",
     text_col: str = "text",
     carry: list[str] | None = None,
-    expand_copies: bool = True,
+    every_copy: bool = True,
     with_band: bool = False,
 ) -> DataFrame:
     """Raw text to prediction, sentiment name, confidence and both probabilities.
@@ -275,8 +235,6 @@ def score_texts(
     Text that cleans to nothing gets a non-null ``error`` and nulls elsewhere;
     text whose words are all unknown scores from the intercept alone.
     """
-    from reviewlens.functions.text import clean_text
-
     carry = carry or []
     settings = model.settings or {}
     cleaned = clean_text(text_col, lowercase=bool(settings.get("lowercase", True)),
@@ -284,9 +242,9 @@ def score_texts(
     base = texts.select(key_col, *carry, cleaned.alias("_cleaned"))
     base = base.select(
         key_col, *carry, (F.col("_cleaned") == "").alias("_empty"),
-        F.filter(F.split("_cleaned", " "), lambda w: w != "").alias("_words"),
+        model_words(F.col("_cleaned"), settings).alias("_words"),
     )
-    scored = score_terms(base, model, key_col, "_words", [*carry, "_empty"], expand_copies)
+    scored = score_terms(base, model, key_col, "_words", [*carry, "_empty"], every_copy)
     empty = F.col("_empty")
     names = F.array(*[F.lit(n) for n in model.class_names])
     classes = F.array(*[F.lit(k) for k in model.classes])

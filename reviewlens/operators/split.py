@@ -59,10 +59,10 @@ def split_quotas(class_counts: dict[int, int], test_size: float = 0.2) -> list[S
         raise ValueError(
             f"train ({n_train}) and test ({n_test}) sides each need at least one row per class ({len(labels)})"
         )
-    shares = {lab: class_counts[lab] * n_train / total for lab in labels}
-    train = {lab: math.floor(shares[lab]) for lab in labels}
+    shares = {lab: divmod(class_counts[lab] * n_train, total) for lab in labels}
+    train = {lab: shares[lab][0] for lab in labels}
     missing = n_train - sum(train.values())
-    by_remainder = sorted(labels, key=lambda lab: (-(shares[lab] - train[lab]), lab))
+    by_remainder = sorted(labels, key=lambda lab: (-shares[lab][1], lab))
     for lab in by_remainder[:missing]:
         train[lab] += 1
     return [SplitQuota(lab, class_counts[lab], train[lab], class_counts[lab] - train[lab]) for lab in labels]
@@ -175,10 +175,14 @@ def approx_stratified_split(
     test_size: float = 0.2,
     seed: int = 42,
 ) -> DataFrame:
-    """Add ``split`` by an independent seeded coin per row: no counting job, no shuffle.
+    """Add ``split`` by a seeded coin per id, dividing an id's copies by the test share.
 
-    Each class's test share is binomial around ``test_size``; the decision
-    hashes the seed and the row id, so it is the same on every run.
+    Rows that are equal in all columns are copies, and are counted map-side: pass the id and the
+    label, not the text.  An id of n copies gives 0.2 n test rows, rounded up or down by its coin,
+    which hashes the seed and the id, so the split is the same on every run.
     """
     unit = F.pmod(_order_key(seed, id_col), F.lit(1 << 53)).cast("double") / float(1 << 53)
-    return df.withColumn("split", F.when(unit < test_size, "test").otherwise("train"))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    test = F.floor(F.col("_n") * test_size + unit)
+    sides = F.array(*[F.struct(F.lit(s).alias("split"), n.alias("_copies")) for s, n in (("test", test), ("train", F.col("_n") - test))])
+    return expand_copies(counted.select(*df.columns, F.inline(sides)), "_copies").drop("_copies")

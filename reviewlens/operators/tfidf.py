@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import with_term_counts
-from reviewlens.operators.copies import expand_copies
+from reviewlens.operators import row_weights
 
 # A table with at most this many rows may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -164,32 +164,10 @@ def feature_names(vocab: Vocabulary) -> DataFrame:
     return vocab.table.select(pos.cast("int").alias("position"), "term")
 
 
-def weighted_pairs(
-    docs: DataFrame,
-    key_col: str,
-    terms_col: str,
-    lookup: DataFrame,
-    lookup_size: int,
-) -> DataFrame:
-    """(key, _pos, term, tf, lookup columns..., raw) for every term of every row.
-
-    Every input row keeps at least one output row (``_pos`` is null for rows
-    without terms, and lookup columns are null for unknown terms), so per-key
-    aggregates can still count the row.  ``raw`` is (1 + ln tf) * idf.
-    """
-    counted = with_term_counts(docs, terms_col, "_counts")
-    pairs = counted.select(
-        key_col,
-        *[c for c in docs.columns if c not in (key_col, terms_col)],
-        F.posexplode_outer("_counts").alias("_pos", "_tc"),
-    ).select("*", F.col("_tc.term").alias("term"), F.col("_tc.tf").alias("tf")).drop("_tc")
-    joined = pairs.join(bounded_broadcast(lookup, lookup_size), "term", "left")
-    raw = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
-    return joined.withColumn("raw", F.when(F.col("idf").isNotNull(), raw))
-
-
-def _copy_marker() -> F.Column:
-    return F.col("_pos").isNull() | (F.col("_pos") == 0)
+def row_entries(words: F.Column, vocab: Vocabulary) -> F.Column:
+    """Array of (term_index, term, tfidf) with the L2-normalised (1 + ln tf) * idf weights of a row."""
+    terms = vocab.table.select("term_index", "term", "idf").orderBy("term_index").collect()
+    return row_weights.entries(words, [r["term"] for r in terms], [r["term_index"] for r in terms], [r["idf"] for r in terms])
 
 
 def tfidf_long(
@@ -197,27 +175,17 @@ def tfidf_long(
     vocab: Vocabulary,
     key_col: str = "id",
     terms_col: str = "tokens",
-    expand: bool = True,
+    every_copy: bool = True,
 ) -> DataFrame:
     """L2-normalised (1 + ln tf) * idf weights: one row per (row, vocabulary term), copies included.
 
-    With ``expand`` off, each key's weights appear once however many copies it
-    has.  Rows without vocabulary terms produce nothing.  Weights are computed once
-    per key from one copy's entries (aggregated map-side, so a key with many
-    copies stays one bounded row) and then repeated for every copy.
+    Without ``every_copy``, each key's weights appear once however many copies it has.  Rows
+    without vocabulary terms produce nothing.  Weights are computed inside the row.
     """
-    lookup = vocab.table.select("term", "term_index", "idf")
-    pairs = weighted_pairs(docs.select(key_col, terms_col), key_col, terms_col, lookup, vocab.size)
-    # Copies of a key hold the same terms: collapse them per (key, term), map-side first.
-    per_term = pairs.filter(F.col("term_index").isNotNull()).groupBy(key_col, "term_index", "term").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("raw").alias("raw")
-    )
-    # The window then sees one row per distinct term of a key, however many copies it has.
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key_col)))
-    weighted = per_term.select(key_col, "term_index", "term", "_copies", (F.col("raw") / norm).alias("tfidf"))
-    if expand:
-        weighted = expand_copies(weighted, "_copies")
-    return weighted.drop("_copies")
+    weighted = docs.select(key_col, row_entries(F.col(terms_col), vocab).alias("_entries"))
+    if not every_copy:
+        weighted = weighted.dropDuplicates([key_col])
+    return weighted.select(key_col, F.inline("_entries"))
 
 
 def matrix_stats(docs: DataFrame, vocab: Vocabulary, terms_col: str = "tokens") -> DataFrame:
@@ -238,9 +206,10 @@ def top_tfidf_terms(weights: DataFrame, n_docs: int, top_n: int = 20) -> DataFra
     """Terms with the highest mean weight over all N rows (rows lacking a term count as zero)."""
     if top_n <= 0:
         return weights.sparkSession.createDataFrame([], "rank int, term string, mean_tfidf double")
+    order = F.round("mean_tfidf", 12).desc()  # sums that differ only by rounding tie and go by term
     means = weights.groupBy("term").agg((F.sum("tfidf") / F.lit(float(n_docs))).alias("mean_tfidf"))
-    top = means.orderBy(F.col("mean_tfidf").desc(), F.col("term").asc()).limit(top_n)
-    rank = F.row_number().over(Window.orderBy(F.col("mean_tfidf").desc(), F.col("term").asc()))
+    top = means.orderBy(order, F.col("term").asc()).limit(top_n)
+    rank = F.row_number().over(Window.orderBy(order, F.col("term").asc()))
     return top.select(rank.cast("int").alias("rank"), "term", "mean_tfidf")
 
 

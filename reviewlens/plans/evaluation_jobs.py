@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import evaluation as E
 from reviewlens.plans.model_jobs import predictions
-from reviewlens.session import work_folder
+from reviewlens.session import ensure_checkpoint_dir, work_folder
 from reviewlens.sources import store
 
 CLASS_NAMES = {0: "Negative", 1: "Positive"}
@@ -61,4 +61,6 @@ def evaluate_predictions(pred: DataFrame, out_folder: str, class_names: dict[int
 
 def evaluate_model(spark: SparkSession, tables_dir: str, out_folder: str | None = None) -> DataFrame:
     folder = out_folder or work_folder(spark, "evaluation")
-    return evaluate_predictions(scored(spark, tables_dir), folder, CLASS_NAMES, binary=True)
+    ensure_checkpoint_dir(spark)
+    # Scored once: the written label, prediction and probability feed every report.
+    return evaluate_predictions(scored(spark, tables_dir).checkpoint(), folder, CLASS_NAMES, binary=True)

@@ -72,7 +72,7 @@ def tfidf_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = F.filter(F.split(clean_text("text"), " "), lambda w: w != "")
     docs = subs.select(F.col("submission_id"), words.alias("words"))
     # Copies of a submission are identical; each distinct submission is weighted once.
-    return tfidf.tfidf_long(docs, vocab, "submission_id", "words", expand=False)
+    return tfidf.tfidf_long(docs, vocab, "submission_id", "words", every_copy=False)
 
 
 def vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

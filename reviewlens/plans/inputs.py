@@ -13,28 +13,12 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input evenly over the cluster's cores before its text work.
-
-    Large inputs arrive in many splits and are left as they are.  A small
-    table stored as one row group would otherwise run its cleaning in one
-    task.  The spread is round-robin, not by key: a key holding a large group
-    of copies must not land in one task (Spark sorts before a round-robin
-    repartition, so a retried task gets the same rows).
-    """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def review_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(table(spark, tables_dir, "review_rows"))
+    return table(spark, tables_dir, "review_rows")
 
 
 def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(table(spark, tables_dir, "review_submissions"))
+    return table(spark, tables_dir, "review_submissions")
 
 
 def cleaned_binary_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

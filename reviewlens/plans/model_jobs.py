@@ -49,7 +49,7 @@ def scored_submissions(spark: SparkSession, tables_dir: str, carry: list[str] |
     """Every distinct submission scored once (copies of a submission are identical)."""
     subs = submissions(spark, tables_dir)
     return M.score_texts(subs, saved_model(spark, tables_dir), "submission_id", "text",
-                         carry=carry, expand_copies=False)
+                         carry=carry, every_copy=False)
 
 
 def confidence_band(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ SCORED_COLUMNS = ["id", "prediction", "sentiment", "confidence", "p_negative", "
 def score_landed_reviews(rows: DataFrame, model: M.SentimentModel, carry: list[str] | None = None) -> DataFrame:
     """Each distinct review_id scored once (its copies are identical), with the confidence band."""
     texts = rows.select(F.col("review_id").alias("id"), F.col("review_text").alias("text"), *(carry or []))
-    return M.score_texts(texts, model, "id", "text", carry=carry, expand_copies=False, with_band=True)
+    return M.score_texts(texts, model, "id", "text", carry=carry, every_copy=False, with_band=True)
 
 
 def score_reviews_batch(spark: SparkSession, tables_dir: str, out_folder: str | None = None) -> DataFrame:

@@ -73,23 +73,25 @@ def parse_records(text: str) -> Iterator[tuple[int, list[str]]]:
                     # An unterminated quote runs to the end of the file.
                     value = text[pos + 1:].replace('""', '"')
                     line += text.count("\n", pos)
-                    pos = n
+                    pos, unquoted = n, ""
                 else:
                     value = m.group(1).replace('""', '"')
                     line += text.count("\n", m.start(), m.end())
                     pos = m.end()
                     rest = _UNQUOTED.match(text, pos)
-                    value += rest.group(0)
+                    unquoted = rest.group(0)
+                    value += unquoted
                     pos = rest.end()
             else:
                 m = _UNQUOTED.match(text, pos)
-                value = m.group(0)
+                value = unquoted = m.group(0)
                 pos = m.end()
             if pos < n and text[pos] == "\t":
                 fields.append(value)
                 pos += 1
                 continue
-            if pos < n and value.endswith("\r"):
+            # A carriage return before the line's end belongs to it, unless it stands inside quotes.
+            if pos < n and unquoted.endswith("\r"):
                 value = value[:-1]
             fields.append(value)
             if pos < n:

@@ -1,21 +1,15 @@
 """Scoring review submissions as a stream, exactly once per submission.
 
-The stream reads submission files as they land, drops replayed copies with
-Spark's state store (``dropDuplicatesWithinWatermark`` on the arrival time,
-which only grows), and hands each micro-batch to the batch scorer.  Each
-batch's output goes to its own folder and is committed by appending a record
-that names the batch id; readers take one committed folder per batch id, so
-a batch re-run after a failure or restart never adds rows twice.  The model
-is loaded once when the query starts, and a missing artifact stops the query
-before it starts.
+The stream hands each micro-batch to the batch scorer and appends the scored
+rows to one table keyed by submission.  Nothing is dropped for lateness: a
+replayed submission, or a batch that runs again after a failure, appends equal
+rows, and readers keep one row per submission.  The model is loaded once when
+the query starts, and a missing artifact stops the query before it starts.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections.abc import Callable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,9 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.functions.text import confidence_band, product_key
 from reviewlens.operators import model as M
 
-# Replayed copies arrive within this span of arrival time of their first copy.
-DEFAULT_DEDUP_DELAY = "2 days"
-
 SCORED_COLUMNS = [
     "submission_id", "submitted_at", "received_at", "prediction", "sentiment", "confidence",
     "p_negative", "p_positive", "band", "error",
@@ -46,15 +37,11 @@ def submission_stream(
     return reader.parquet(source_dir)
 
 
-def distinct_submissions(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["submission_id"])
-
-
 def score_batch(batch: DataFrame, model: M.SentimentModel) -> DataFrame:
     """One scored row per submission of a micro-batch (copies within it are identical)."""
     scored = M.score_texts(
         batch, model, "submission_id", "text",
-        carry=["submitted_at", "received_at", "product_code"], expand_copies=False,
+        carry=["submitted_at", "received_at", "product_code"], every_copy=False,
     )
     return scored.withColumn("band", F.when(F.col("error").isNull(), confidence_band("confidence")))
 
@@ -72,82 +59,39 @@ def hourly_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def _commit_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    version = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(f"{folder}/batches/{version}")
-    record = df.sparkSession.createDataFrame(
-        [(int(batch_id), version, dt.datetime.now(dt.timezone.utc))],
-        "batch_id bigint, version string, committed_at timestamp",
-    )
-    record.coalesce(1).write.mode("append").parquet(f"{folder}/batch_commits")
-
-
-def read_committed_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Union of one committed output folder per batch id (the first committed attempt)."""
-    try:
-        commits = spark.read.parquet(f"{folder}/batch_commits")
-    except Exception:
-        return spark.createDataFrame([], schema)
-    chosen = commits.groupBy("batch_id").agg(F.min("version").alias("version")).collect()
-    paths = [f"{folder}/batches/{r['version']}" for r in sorted(chosen, key=lambda r: r["batch_id"])]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def _start(
-    stream: DataFrame,
-    per_batch: Callable[[DataFrame], DataFrame],
-    out_folder: str,
-    checkpoint: str,
-    available_now: bool,
-) -> StreamingQuery:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _commit_batch(per_batch(batch), out_folder, batch_id)
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
 SCORED_SCHEMA = (
-    "submission_id bigint, submitted_at timestamp, received_at timestamp, prediction int, sentiment string, "
-    "confidence double, p_negative double, p_positive double, band string, error string"
-)
-COUNTS_SCHEMA = (
-    "window_start timestamp, product_code string, submissions bigint, errors bigint, "
-    "negatives bigint, positives bigint"
+    "submission_id bigint, submitted_at timestamp, received_at timestamp, product_code string, prediction int, "
+    "sentiment string, confidence double, p_negative double, p_positive double, band string, error string"
 )
 
 
 def start_scoring(stream: DataFrame, model: M.SentimentModel, out_folder: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Score distinct submissions into committed per-batch folders under ``out_folder``."""
+    """Score submissions as they land and append them to the table ``out_folder``."""
     model.lookup()
-    return _start(
-        distinct_submissions(stream),
-        lambda batch: score_batch(batch, model).select(*SCORED_COLUMNS),
-        out_folder, checkpoint, available_now,
-    )
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        score_batch(batch, model).select("product_code", *SCORED_COLUMNS).write.mode("append").parquet(out_folder)
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
-def start_hourly_counts(stream: DataFrame, model: M.SentimentModel, out_folder: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Per-batch partial hourly counts of distinct submissions; ``read_hourly_counts`` merges them."""
-    model.lookup()
-    return _start(
-        distinct_submissions(stream),
-        lambda batch: hourly_counts(score_batch(batch, model)),
-        out_folder, checkpoint, available_now,
-    )
+
+def scored_submissions(spark: SparkSession, out_folder: str) -> DataFrame:
+    """One scored row per submission, with its product; empty before the first batch."""
+    try:
+        rows = spark.read.schema(SCORED_SCHEMA).parquet(out_folder)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCORED_SCHEMA)
+    return rows.dropDuplicates(["submission_id"])
 
 
 def read_scored(spark: SparkSession, out_folder: str) -> DataFrame:
-    return read_committed_batches(spark, out_folder, SCORED_SCHEMA)
+    return scored_submissions(spark, out_folder).select(*SCORED_COLUMNS)
 
 
 def read_hourly_counts(spark: SparkSession, out_folder: str) -> DataFrame:
-    partials = read_committed_batches(spark, out_folder, COUNTS_SCHEMA)
-    return partials.groupBy("window_start", "product_code").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("submissions", "errors", "negatives", "positives")]
-    )
+    return hourly_counts(scored_submissions(spark, out_folder))

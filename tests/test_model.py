@@ -64,7 +64,7 @@ def newton_solution(vectors, size, c=1.0):
     """Exact optimum of c * sum(w_i * logloss_i) + 0.5 * ||w||^2 (intercept unpenalised)."""
     x = np.zeros((len(vectors), size + 1))
     y = np.array([float(r["sentiment"]) for r in vectors])
-    weight = np.array([r["copies"] for r in vectors])
+    weight = np.ones(len(vectors))
     for i, r in enumerate(vectors):
         x[i, r["features"].indices] = r["features"].values
     x[:, size] = 1.0

@@ -1,22 +1,19 @@
-"""Physical plans: cleaning and scoring stay on the JVM, filters reach the scan, no single-task windows."""
+"""Physical plans: cleaning stays on the JVM, scoring needs no shuffle, filters reach the scan, no single-task windows."""
 
-from reviewlens.plans import label_jobs, model_jobs, scoring_jobs
+from reviewlens.plans import feature_jobs, label_jobs, model_jobs
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_cleaning_and_scoring_have_no_python(spark, sf001):
-    for df in (label_jobs.preprocess_reviews(spark, sf001), model_jobs.score_reviews(spark, sf001),
-               scoring_jobs.product_sentiment_summary(spark, sf001)):
-        plan = plan_of(df)
-        assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+def test_cleaning_has_no_python(spark, sf001):
+    assert "EvalPython" not in plan_of(label_jobs.preprocess_reviews(spark, sf001))
 
 
-def test_scoring_broadcasts_the_bounded_vocabulary(spark, sf001):
-    plan = plan_of(model_jobs.score_reviews(spark, sf001))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+def test_scoring_and_weighting_have_no_shuffle(spark, sf001):
+    for df in (model_jobs.predict(spark, sf001), model_jobs.score_reviews(spark, sf001), feature_jobs.tfidf_fit_transform(spark, sf001)):
+        assert "Exchange hashpartitioning" not in plan_of(df)
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):

@@ -79,3 +79,15 @@ def test_exact_split_with_a_large_copy_group(spark):
         for label, q in quotas.items():
             assert got[(label, "test")] == q.test and got[(label, "train")] == q.train
         assert out.filter(F.col("id") == 7).count() == 61
+
+
+def test_quota_ties_go_to_the_smaller_label():
+    assert [q.train for q in S.split_quotas({-1: 2, 0: 5, 1: 29}, 0.2)] == [2, 4, 22]
+
+
+def test_approx_split_divides_the_copies_of_one_id(spark):
+    # One made-up id holds a third of all rows.
+    df = rows(spark, 2000, 1).unionByName(spark.range(1001).selectExpr("7L id", "1 sentiment"))
+    out = S.approx_stratified_split(df)
+    test = out.filter("sentiment = 1 and split = 'test'").count()
+    assert out.count() == df.count() and abs(test - 0.2 * 3001) <= 3 * math.sqrt(0.16 * 3001) + 1

@@ -1,5 +1,7 @@
 """Streaming scores equal batch scores, once per submission, across restarts and replays."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -32,18 +34,19 @@ def write_one_file(df, folder, name):
     shutil.move(glob.glob(f"{staging}/data/part-*.parquet")[0], f"{folder}/{name}")
 
 
+def as_rows(df):
+    return sorted(map(str, df.collect()))
+
+
 def test_stream_matches_batch_across_restart(spark, sf001, scratch_dir):
     model = read_saved_model(spark, sf001)
     source = f"{scratch_dir}/landing"
     subs = land_in_files(spark, sf001, source, 4)
     out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    counts_out, counts_ckpt = f"{scratch_dir}/counts", f"{scratch_dir}/counts-ckpt"
 
     def run():
         stream = scoring.submission_stream(spark, source, "*.parquet", max_files_per_trigger=1)
-        for q in (scoring.start_scoring(stream, model, out, ckpt),
-                  scoring.start_hourly_counts(stream, model, counts_out, counts_ckpt)):
-            q.awaitTermination()
+        scoring.start_scoring(stream, model, out, ckpt).awaitTermination()
 
     # The first run sees two files; the rest land later with a replayed copy of early rows.
     import os
@@ -65,23 +68,26 @@ def test_stream_matches_batch_across_restart(spark, sf001, scratch_dir):
     assert streamed.count() == distinct_ids
     assert streamed.select("submission_id").distinct().count() == distinct_ids
     batch = scoring.score_batch(subs, model).select(*scoring.SCORED_COLUMNS)
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert as_rows(streamed) == as_rows(batch)
 
-    counts = scoring.read_hourly_counts(spark, counts_out)
+    counts = scoring.read_hourly_counts(spark, out)
     want = scoring.hourly_counts(scoring.score_batch(subs, model))
-    assert counts.exceptAll(want).count() == 0 and want.exceptAll(counts).count() == 0
+    assert as_rows(counts) == as_rows(want)
     row = counts.agg(F.sum("submissions"), F.sum(F.col("errors") + F.col("negatives") + F.col("positives"))).first()
     assert row[0] == row[1] == distinct_ids
 
 
-def test_rerun_batch_is_not_counted_twice(spark, scratch_dir):
-    folder = f"{scratch_dir}/batches"
-    df = spark.createDataFrame([(1, "a")], "submission_id long, text string")
-    scoring._commit_batch(df, folder, 0)
-    scoring._commit_batch(df, folder, 0)
-    scoring._commit_batch(df.withColumn("submission_id", F.lit(2).cast("long")), folder, 1)
-    got = scoring.read_committed_batches(spark, folder, "submission_id long, text string")
-    assert sorted(r[0] for r in got.collect()) == [1, 2]
+def test_late_submissions_are_scored_after_a_restart(spark, sf001, scratch_dir):
+    # Made-up submissions: the second file's arrival times are ten days before the first's.
+    model = read_saved_model(spark, sf001)
+    source, out, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    schema = "submission_id long, session_code string, product_code string, submitted_at timestamp, received_at timestamp, text string"
+    for name, ids, day in (("a", (1, 2), 20), ("b", (3, 4, 1), 10)):
+        when = dt.datetime(2024, 5, day)
+        write_one_file(spark.createDataFrame([(i, "s", "B1", when, when, "great product") for i in ids], schema), source, f"{name}.parquet")
+        scoring.start_scoring(scoring.submission_stream(spark, source), model, out, ckpt).awaitTermination()
+    assert sorted(r["submission_id"] for r in scoring.read_scored(spark, out).collect()) == [1, 2, 3, 4]
+    assert scoring.read_hourly_counts(spark, out).agg(F.sum("submissions")).first()[0] == 4
 
 
 def test_missing_artifact_fails_before_start(spark, scratch_dir):
@@ -94,5 +100,5 @@ def test_missing_artifact_fails_before_start(spark, scratch_dir):
 def test_model_scores_only_once_per_key(spark, sf001):
     model = read_saved_model(spark, sf001)
     subs = spark.read.parquet(f"{sf001}/review_submissions.parquet")
-    scored = M.score_texts(subs, model, "submission_id", "text", expand_copies=False)
+    scored = M.score_texts(subs, model, "submission_id", "text", every_copy=False)
     assert scored.count() == subs.select("submission_id").distinct().count()

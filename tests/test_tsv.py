@@ -69,3 +69,8 @@ def test_read_from_storage(spark, scratch_dir):
         fh.write(CONTENT)
     files = tsv.read_review_files(spark, path)
     assert tsv.kept_records(tsv.parse_review_files(files)).count() == 7
+
+
+def test_carriage_return_inside_quotes_is_kept():
+    fields = [f for _, f in tsv.parse_records('1\t"text\r"\n0\t"text"\r\n-1\ttext\r\n')]
+    assert fields == [["1", "text\r"], ["0", "text"], ["-1", "text"]]
