@@ -42,14 +42,19 @@ def latest_source(lines: DataFrame) -> DataFrame:
 
 
 def thread_starts(replies: DataFrame) -> DataFrame:
-    """(conv_id, turn, thread): the first message of each reply's chain; each pass doubles the reach."""
-    reach = replies.select("conv_id", "turn", F.col("reply_to").alias("thread")).checkpoint()
-    while True:
-        above = reach.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"))
-        longer = reach.join(above, ["conv_id", "thread"], "left").select("conv_id", "turn", F.coalesce("further", "thread").alias("thread"), F.col("further").isNotNull().alias("moved")).checkpoint()
-        if longer.where("moved").isEmpty():
-            return longer.drop("moved")
-        reach = longer.drop("moved")
+    """(conv_id, turn, thread): the first message of each reply's chain.
+
+    Each pass doubles the reach of the replies that haven't met their thread's start; the others
+    are set aside, so one very long thread doesn't keep the rest busy.
+    """
+    active = replies.select("conv_id", "turn", F.col("reply_to").alias("thread")).checkpoint()
+    settled = active.limit(0)
+    while not active.isEmpty():
+        above = active.unionByName(settled).select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"))
+        reached = active.join(above, ["conv_id", "thread"], "left").checkpoint()
+        settled = settled.unionByName(reached.where("further is null").select("conv_id", "turn", "thread"))
+        active = reached.where("further is not null").select("conv_id", "turn", F.col("further").alias("thread"))
+    return settled
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
