@@ -15,6 +15,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.functions.text import confidence_band
 from reviewlens.operators.ordering import running_sums
 
 MAX_CLASSES = 10_000
@@ -122,6 +123,19 @@ def report_from_confusion(cm: DataFrame, class_names: dict[int, str] | None = No
     return rows.unionByName(accuracy).unionByName(macro).unionByName(weighted)
 
 
+def calibration(pred: DataFrame) -> DataFrame:
+    """Per confidence band and prediction: rows, mean confidence, share that is right, and the gap.
+
+    ``pred`` holds label, prediction and confidence.  A positive gap means that the model is too sure.
+    """
+    figures = pred.groupBy(confidence_band("confidence").alias("band"), "prediction").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+    )
+    return figures.withColumn("gap", F.col("mean_confidence") - F.col("accuracy"))
+
+
 def score_counts(pred: DataFrame, label_col: str = "label", score_col: str = "p1", positive: int = 1) -> DataFrame:
     """Positive and negative rows per distinct score; the input of every ROC computation."""
     return _score_counts(pred, label_col, score_col, positive)

@@ -75,6 +75,11 @@ def fit_partitions(n_rows: int, cores: int) -> int:
     return max(cores, math.ceil(n_rows / VECTORS_PER_TASK))
 
 
+def rows_per_class(docs: DataFrame, label_col: str) -> dict[int, int]:
+    counts = docs.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()
+    return {int(r[label_col]): int(r["n"]) for r in counts}
+
+
 def class_count_check(class_counts: dict) -> None:
     if len(class_counts) < 2:
         raise ValueError(
@@ -120,8 +125,7 @@ def train_logreg(
     known, saves a counting pass.
     """
     spark = docs.sparkSession
-    counts = class_counts or {int(r[label_col]): int(r["n"]) for r in
-                              docs.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = class_counts or rows_per_class(docs, label_col)
     class_count_check(counts)
     classes = sorted(counts)
     n_rows = sum(counts.values())
@@ -204,16 +208,18 @@ def predict(
     key_col: str = "id",
     text_col: str = "cleaned_text",
     label_col: str | None = "sentiment",
+    carry: list[str] | None = None,
 ) -> DataFrame:
-    """(id, label, prediction, probabilities) for every cleaned row, copies included."""
+    """(id, label, prediction, probabilities, carried columns) for every cleaned row, copies included."""
     words = model_words(F.col(text_col), model.settings)
-    carry = [label_col] if label_col else []
-    base = docs.select(key_col, *carry, words.alias("_words"))
-    scored = score_terms(base, model, key_col, "_words", carry)
+    carry = carry or []
+    kept = [label_col, *carry] if label_col else carry
+    base = docs.select(key_col, *kept, words.alias("_words"))
+    scored = score_terms(base, model, key_col, "_words", kept)
     cols = [key_col]
     if label_col:
         cols.append(F.col(label_col).alias("label"))
-    return scored.select(*cols, F.col("prediction").cast("int").alias("prediction"), "probabilities")
+    return scored.select(*cols, F.col("prediction").cast("int").alias("prediction"), "probabilities", *carry)
 
 
 def with_confidence(pred: DataFrame) -> DataFrame:
@@ -221,6 +227,19 @@ def with_confidence(pred: DataFrame) -> DataFrame:
     return pred.withColumn("confidence", F.array_max("probabilities"))
 
 
+def cleaned_words(
+    texts: DataFrame, model: SentimentModel, key_col: str, text_col: str, carry: list[str] | None = None
+) -> DataFrame:
+    """Raw texts cleaned as the model's settings say: key, carried columns, ``_empty`` and ``_words``."""
+    carry, settings = carry or [], model.settings or {}
+    cleaned = clean_text(text_col, lowercase=bool(settings.get("lowercase", True)),
+                         remove_stop_words=bool(settings.get("remove_stopwords", False)))
+    return texts.select(key_col, *carry, cleaned.alias("_cleaned")).select(
+        key_col, *carry, (F.col("_cleaned") == "").alias("_empty"),
+        model_words(F.col("_cleaned"), settings).alias("_words"),
+    )
+
+
 def score_texts(
     texts: DataFrame,
     model: SentimentModel,
@@ -236,14 +255,7 @@ def score_texts(
     text whose words are all unknown scores from the intercept alone.
     """
     carry = carry or []
-    settings = model.settings or {}
-    cleaned = clean_text(text_col, lowercase=bool(settings.get("lowercase", True)),
-                         remove_stop_words=bool(settings.get("remove_stopwords", False)))
-    base = texts.select(key_col, *carry, cleaned.alias("_cleaned"))
-    base = base.select(
-        key_col, *carry, (F.col("_cleaned") == "").alias("_empty"),
-        model_words(F.col("_cleaned"), settings).alias("_words"),
-    )
+    base = cleaned_words(texts, model, key_col, text_col, carry)
     scored = score_terms(base, model, key_col, "_words", [*carry, "_empty"], every_copy)
     empty = F.col("_empty")
     names = F.array(*[F.lit(n) for n in model.class_names])

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import evaluation as E
-from reviewlens.plans.model_jobs import predictions
+from reviewlens.operators import model as M
+from reviewlens.operators.cleaning import preprocess_reviews
+from reviewlens.operators.labels import binary_reviews
+from reviewlens.plans.inputs import later_review_rows
+from reviewlens.plans.model_jobs import predictions, saved_model
 from reviewlens.session import ensure_checkpoint_dir, work_folder
 from reviewlens.sources import store
 
@@ -39,6 +43,12 @@ def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.roc_curve(scored(spark, tables_dir).persist())
 
 
+def confidence_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the saved model is right in each confidence band, on reviews that landed later."""
+    reviews = preprocess_reviews(binary_reviews(later_review_rows(spark, tables_dir)))
+    return E.calibration(M.with_confidence(M.predict(reviews, saved_model(spark, tables_dir))))
+
+
 def evaluate_predictions(pred: DataFrame, out_folder: str, class_names: dict[int, str] | None = None,
                          binary: bool = True) -> DataFrame:
     """Metric summary of scored rows; writes summary, report, confusion matrix and (binary) ROC curve.

@@ -17,6 +17,11 @@ def review_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "review_rows")
 
 
+def later_review_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews that landed after the saved model was trained."""
+    return table(spark, tables_dir, "later_review_rows")
+
+
 def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "review_submissions")
 

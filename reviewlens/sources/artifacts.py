@@ -24,13 +24,13 @@ from reviewlens.sources import store
 
 SETTINGS_TYPE = (
     "struct<lowercase:boolean,remove_stopwords:boolean,min_df:double,max_df:double,"
-    "max_features:int,c:double,max_iter:int,n_train:bigint>"
+    "max_features:int,c:double,max_iter:int,n_train:bigint,ngram_min:int,ngram_max:int>"
 )
 MODEL_SCHEMA = (
     f"coef_row int, intercept double, classes array<int>, class_names array<string>, "
     f"settings {SETTINGS_TYPE}, saved_at timestamp"
 )
-VECTORIZER_SETTINGS = ("min_df", "max_df", "max_features", "lowercase")
+VECTORIZER_SETTINGS = ("min_df", "max_df", "max_features", "lowercase", "ngram_min", "ngram_max")
 
 
 def model_table(spark: SparkSession, model: SentimentModel) -> DataFrame:
@@ -39,7 +39,8 @@ def model_table(spark: SparkSession, model: SentimentModel) -> DataFrame:
         bool(s.get("lowercase", True)), bool(s.get("remove_stopwords", False)),
         float(s.get("min_df", 2.0)), float(s.get("max_df", 0.95)),
         None if s.get("max_features") is None else int(s["max_features"]),
-        float(s.get("c", 1.0)), int(s.get("max_iter", 1000)), int(s.get("n_train", 0)),
+        float(s.get("c", 1.0)), int(s.get("max_iter", 1000)), int(s.get("n_train") or 0),
+        int(s.get("ngram_min") or 1), int(s.get("ngram_max") or 1),
     )
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(k, float(b), list(model.classes), list(model.class_names), settings, now)

@@ -8,20 +8,23 @@ files are spread over tasks.  The per-file parser is a small tokenizer that
 also keeps the physical line each record starts on, which Spark's CSV reader
 does not report.
 
-Rules: UTF-8 with every undecodable byte replaced by U+FFFD; records end at
+Rules: each record is decoded with the first given encoding in which all its
+bytes are valid (UTF-8 unless told otherwise); when none fits, the first one is
+used and every undecodable byte becomes U+FFFD; records end at
 LF outside quotes and a CR right before that LF is dropped; a field opening
 with a double quote runs to its closing quote and ``""`` inside stands for
 one quote; blank lines are skipped; the first record sets the width and
 longer records are skipped, shorter ones padded with nulls; empty fields and
-the usual missing-value tokens become null.
+the usual missing-value tokens become null.  A file without records fails.
 """
 
 from __future__ import annotations
 
 import codecs
+import itertools
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -38,7 +41,10 @@ FIELD_NAMES = ["label_raw", "product_code", "reviewer_code", "review_date", "rev
 RECORD_SCHEMA = (
     "path string, line_no bigint, n_fields int, status string, "
     + ", ".join(f"{n} string" for n in FIELD_NAMES)
+    + ", encoding string"
 )
+# Records a parsing task hands on at a time.
+RECORDS_PER_BATCH = 10_000
 
 _QUOTED = re.compile(r'"((?:[^"]|"")*)"', re.S)
 _UNQUOTED = re.compile(r"[^\t\n]*")
@@ -51,20 +57,25 @@ def _replace_each_byte(err: UnicodeDecodeError) -> tuple[str, int]:
 _ERROR_HANDLER = "reviewlens-replace-each-byte"
 
 
-def decode_utf8(content: bytes) -> str:
-    """UTF-8 text with one U+FFFD per undecodable byte."""
-    try:
-        codecs.lookup_error(_ERROR_HANDLER)
-    except LookupError:
-        codecs.register_error(_ERROR_HANDLER, _replace_each_byte)
-    return bytes(content).decode("utf-8", errors=_ERROR_HANDLER)
+def decode(content: bytes, encodings: Sequence[str] = ("utf-8",)) -> tuple[str, str]:
+    """The text and the encoding used: the first in which all bytes are valid.
+
+    If there is none, the first encoding gives one U+FFFD per undecodable byte.
+    """
+    for encoding in encodings:
+        try:
+            return content.decode(encoding), encoding
+        except UnicodeDecodeError:
+            continue
+    codecs.register_error(_ERROR_HANDLER, _replace_each_byte)
+    return content.decode(encodings[0], errors=_ERROR_HANDLER), encodings[0]
 
 
-def parse_records(text: str) -> Iterator[tuple[int, list[str]]]:
-    """(starting physical line, raw field values) for every non-blank record of ``text``."""
+def parse_records(text: str) -> Iterator[tuple[int, list[str], str]]:
+    """(starting physical line, raw field values, the record's text) for every non-blank record."""
     pos, line, n = 0, 1, len(text)
     while pos < n:
-        start_line = line
+        start_line, start = line, pos
         fields: list[str] = []
         while True:
             if pos < n and text[pos] == '"':
@@ -100,34 +111,45 @@ def parse_records(text: str) -> Iterator[tuple[int, list[str]]]:
             break
         if len(fields) == 1 and fields[0] == "":
             continue
-        yield start_line, fields
-
-
-def parse_file(path: str, content: bytes, width: int | None = 5) -> Iterator[tuple]:
-    """Rows of RECORD_SCHEMA for one file; the first record sets the width unless given."""
-    text = decode_utf8(content)
-    expected = width
-    for line_no, fields in parse_records(text):
+        yield start_line, fields, text[start:pos]
+
+
+def parse_file(
+    path: str, content: bytes, width: int | None = 5, encodings: Sequence[str] = ("utf-8",)
+) -> Iterator[tuple]:
+    """Rows of RECORD_SCHEMA for one file; the first record sets the width unless given.
+
+    Delimiters, quotes and line ends are ASCII bytes, so records are found in
+    the bytes read as Latin-1 (one character each) and decoded one by one.
+    """
+    expected, found = width, False
+    for line_no, fields, raw in parse_records(bytes(content).decode("latin-1")):
+        encoding, found = encodings[0], True
+        if not raw.isascii():
+            text, encoding = decode(raw.encode("latin-1"), encodings)
+            fields = next(parse_records(text))[1]
         if expected is None:
             expected = len(fields)
         status = "kept" if len(fields) <= expected else "skipped"
         values = [None if f in MISSING_TOKENS else f for f in fields[:5]]
         values += [None] * (5 - len(values))
-        yield (path, line_no, len(fields), status, *values)
+        yield (path, line_no, len(fields), status, *values, encoding)
+    if not found:
+        raise ValueError(f"review file has no records: {path}")
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["path", "line_no", "n_fields", "status", *FIELD_NAMES]
-    for batch in batches:
-        rows = []
-        for path, content in zip(batch["path"], batch["content"]):
-            rows.extend(parse_file(path, content, width=None))
-        yield pd.DataFrame(rows, columns=columns)
+def parse_review_files(files: DataFrame, encodings: Sequence[str] = ("utf-8",)) -> DataFrame:
+    """Every record of every file: path, line_no, n_fields, status ('kept'/'skipped'), five fields, encoding."""
+    columns = ["path", "line_no", "n_fields", "status", *FIELD_NAMES, "encoding"]
 
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                records = parse_file(path, content, width=None, encodings=encodings)
+                while rows := list(itertools.islice(records, RECORDS_PER_BATCH)):
+                    yield pd.DataFrame(rows, columns=columns)
 
-def parse_review_files(files: DataFrame) -> DataFrame:
-    """Every record of every file: path, line_no, n_fields, status ('kept'/'skipped'), five fields."""
-    return files.select("path", "content").mapInPandas(_parse_batches, RECORD_SCHEMA)
+    return files.select("path", "content").mapInPandas(parse, RECORD_SCHEMA)
 
 
 def read_review_files(spark: SparkSession, path: str) -> DataFrame:
@@ -135,30 +157,21 @@ def read_review_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path)
 
 
-def kept_records(records: DataFrame) -> DataFrame:
-    return records.filter(F.col("status") == "kept").select("path", "line_no", *FIELD_NAMES)
+def kept_records(records: DataFrame, *more: str) -> DataFrame:
+    return records.filter(F.col("status") == "kept").select("path", "line_no", *FIELD_NAMES, *more)
 
 
 def skipped_records(records: DataFrame) -> DataFrame:
     return records.filter(F.col("status") == "skipped").select("path", "line_no", "n_fields")
 
 
-def per_file_counts(files: DataFrame, records: DataFrame) -> DataFrame:
-    """rows_kept, rows_skipped and null_text per file; a file without records fails the job."""
-    counts = records.groupBy("path").agg(
+def per_file_counts(records: DataFrame) -> DataFrame:
+    """rows_kept, rows_skipped and null_text per file."""
+    return records.groupBy("path").agg(
         F.count_if(F.col("status") == "kept").alias("rows_kept"),
         F.count_if(F.col("status") == "skipped").alias("rows_skipped"),
         F.count_if((F.col("status") == "kept") & F.col("review_text").isNull()).alias("null_text"),
     )
-    report = files.select("path").join(counts, "path", "left").fillna(0, ["rows_kept", "rows_skipped", "null_text"])
-    empty = (F.col("rows_kept") + F.col("rows_skipped")) == 0
-    checked = F.when(empty, F.raise_error(F.concat(F.lit("review file has no records: "), F.col("path"))))
-    return report.select(
-        "path",
-        F.coalesce(checked.cast("bigint"), F.col("rows_kept")).cast("bigint").alias("rows_kept"),
-        F.col("rows_skipped").cast("bigint").alias("rows_skipped"),
-        F.col("null_text").cast("bigint").alias("null_text"),
-    )
 
 
 # Executors run the Python helpers above without this package installed:

@@ -33,7 +33,7 @@ def test_parse_records():
 
 
 def test_each_bad_byte_becomes_one_replacement():
-    assert tsv.decode_utf8(b"\xe9\xb0x") == "��x"
+    assert tsv.decode(b"\xe9\xb0x")[0] == "��x"
 
 
 def test_width_set_by_first_record():
@@ -48,7 +48,7 @@ def test_read_and_report(spark):
     )
     records = tsv.parse_review_files(files)
     report = {r["path"]: (r["rows_kept"], r["rows_skipped"], r["null_text"])
-              for r in tsv.per_file_counts(files, records).collect()}
+              for r in tsv.per_file_counts(records).collect()}
     assert report == {"one.tsv": (7, 1, 2), "two.tsv": (2, 0, 1)}
     alone = tsv.parse_review_files(files.filter(F.col("path") == "two.tsv"))
     assert alone.filter(F.col("status") == "kept").count() == 2
@@ -57,7 +57,7 @@ def test_read_and_report(spark):
 def test_file_without_records_fails(spark):
     files = spark.createDataFrame([("blank.tsv", b"\n\n\r\n")], "path string, content binary")
     with pytest.raises(Exception, match="no records"):
-        tsv.per_file_counts(files, tsv.parse_review_files(files)).collect()
+        tsv.per_file_counts(tsv.parse_review_files(files)).collect()
 
 
 def test_read_from_storage(spark, scratch_dir):
@@ -72,5 +72,5 @@ def test_read_from_storage(spark, scratch_dir):
 
 
 def test_carriage_return_inside_quotes_is_kept():
-    fields = [f for _, f in tsv.parse_records('1\t"text\r"\n0\t"text"\r\n-1\ttext\r\n')]
+    fields = [f for _, f, _ in tsv.parse_records('1\t"text\r"\n0\t"text"\r\n-1\ttext\r\n')]
     assert fields == [["1", "text\r"], ["0", "text"], ["-1", "text"]]
