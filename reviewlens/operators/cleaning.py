@@ -8,16 +8,6 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import WHITESPACE_CLASS, clean_text
 
 
-def with_cleaned_text(
-    df: DataFrame,
-    text_col: str = "text",
-    out_col: str = "cleaned_text",
-    lowercase: bool = True,
-    remove_stop_words: bool = False,
-) -> DataFrame:
-    return df.withColumn(out_col, clean_text(text_col, lowercase=lowercase, remove_stop_words=remove_stop_words))
-
-
 def preprocess_reviews(
     df: DataFrame,
     text_col: str = "text",

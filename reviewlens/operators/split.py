@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.copies import expand_copies
+from reviewlens.operators.tfidf import bounded_broadcast
 
 # Rows per hash bucket the exact split aims for; the one boundary bucket of a
 # class is ranked in a single task, so this bounds that task's size.
 TARGET_BUCKET_ROWS = 500_000
-MAX_BUCKETS = 1 << 16
 MAX_CLASSES = 10_000
-# Largest (class, bucket) offsets table the split broadcasts.
-MAX_OFFSET_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -110,8 +108,7 @@ def stratified_split_with_quotas(
     class_counts = {int(r[label_col]): int(r["n"]) for r in counts_rows}
     quotas = split_quotas(class_counts, test_size)
     total = sum(class_counts.values())
-    # The offsets table (classes x buckets rows) is broadcast, so its size is capped here.
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(total / target_bucket_rows), MAX_OFFSET_ROWS // len(class_counts)))
+    n_buckets = max(1, math.ceil(total / target_bucket_rows))
 
     keyed = df.withColumn("_h", _order_key(seed, id_col)).withColumn(
         "_bucket", F.pmod(F.col("_h"), F.lit(n_buckets)).cast("int")
@@ -119,7 +116,6 @@ def stratified_split_with_quotas(
     quota_df = spark.createDataFrame(
         [(q.label, q.test) for q in quotas], f"{label_col} int, _quota long"
     )
-    # At most MAX_OFFSET_ROWS (class, bucket) rows: a bounded table, safe to broadcast.
     bucket_sizes = keyed.groupBy(label_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(label_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -135,7 +131,8 @@ def stratified_split_with_quotas(
             (F.col("_quota") - F.col("_before")).alias("_remaining"),
         )
     )
-    tagged = keyed.join(F.broadcast(offsets), [label_col, "_bucket"])
+    # One row per class and bucket; beyond the broadcast limit the rows are shuffled by bucket instead.
+    tagged = keyed.join(bounded_broadcast(offsets, n_buckets * len(class_counts)), [label_col, "_bucket"])
     helper = ["_h", "_bucket", "_status", "_remaining"]
     direct = tagged.filter(F.col("_status") != "boundary").withColumn("split", F.col("_status")).drop(*helper)
     return direct.unionByName(_split_boundary(tagged, df.columns, label_col, id_col)), quotas

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.sources import tsv
+from reviewlens.plans import ingest_jobs
+from reviewlens.sources import store, tsv
 
 # A made-up file: quoted fields, a Latin-1 byte, blank and CRLF lines, wide and short rows.
 CONTENT = (
@@ -74,3 +75,23 @@ def test_read_from_storage(spark, scratch_dir):
 def test_carriage_return_inside_quotes_is_kept():
     fields = [f for _, f, _ in tsv.parse_records('1\t"text\r"\n0\t"text"\r\n-1\ttext\r\n')]
     assert fields == [["1", "text\r"], ["0", "text"], ["-1", "text"]]
+
+
+def test_each_record_gets_the_first_encoding_that_fits():
+    # Made-up lines: UTF-8, Latin-1, and a quoted field with bytes that are valid in neither place alone.
+    content = "1\ta\tb\tc\tcafé\n".encode() + b'1\ta\tb\tc\tcaf\xe9\n1\ta\tb\tc\t"x\xc3"\xa9\n1\ta\tb\tc\tplain\n'
+    both = [(r[1], r[8], r[9]) for r in tsv.parse_file("f", content, encodings=("utf-8", "latin-1"))]
+    assert both == [(1, "café", "utf-8"), (2, "café", "latin-1"), (3, "xÃ©", "latin-1"), (4, "plain", "utf-8")]
+    one = [(r[1], r[8]) for r in tsv.parse_file("f", content)]
+    assert one == [(1, "café"), (2, "caf\ufffd"), (3, "x\ufffd\ufffd"), (4, "plain")]
+
+
+def test_ingest_writes_landed_and_quarantined_records(spark, scratch_dir):
+    files = spark.createDataFrame([("one.tsv", CONTENT)], "path string, content binary")
+    files.write.parquet(f"{scratch_dir}/tables/review_files.parquet")
+    report = ingest_jobs.ingest_review_tsv(spark, f"{scratch_dir}/tables", f"{scratch_dir}/out")
+    assert [tuple(r) for r in report.collect()] == [("one.tsv", 7, 1, 2)]
+    landed = store.read_table(spark, f"{scratch_dir}/out/landed", "landed")
+    assert {r["line_no"] for r in landed.collect()} == {1, 2, 4, 6, 7, 8, 10}
+    quarantine = store.read_table(spark, f"{scratch_dir}/out/quarantine", "quarantine")
+    assert [tuple(r) for r in quarantine.collect()] == [("one.tsv", 3, 6)]
