@@ -20,16 +20,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return judged.where("lang_accepted").select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add `__row`: the id and a hash of all values, which name a row even if its id is null or repeated."""
+    values = [x for c in docs.columns for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    return docs.withColumn("__row", F.struct("doc_id", F.xxhash64(*values).alias("hash")))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the base rules or are outliers of their language and source."""
-    kept = quality_verdicts(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Drop documents that fail the base rules or are outliers of their language and source.
+
+    Equal rows share their verdict.
+    """
+    keyed = with_row_key(docs)
+    kept = quality_verdicts(keyed, "__row").where("kept").select("__row").distinct()
+    return keyed.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each near-duplicate group: the first by id (null before all), then by hash.
+
+    If that row itself is repeated, one copy stays.
+    """
+    keyed = with_row_key(docs)
+    firsts = near_duplicate_groups(keyed, "__row").where("__row = component_id").groupBy("__row").agg(F.count("*").alias("__copies"))
+    single = keyed.join(firsts.where("__copies = 1"), "__row", "left_semi")
+    repeated = keyed.join(firsts.where("__copies > 1"), "__row", "left_semi").dropDuplicates(["__row"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
