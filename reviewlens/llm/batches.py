@@ -42,7 +42,8 @@ def append_columns(
     added = StructType.fromDDL(outputs)
     taken = {f.name.lower() for f in added}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
-    source = df.select(*[F.col(f"`{c}`") for c in kept], *[F.col(f"`{c}`").alias(f"__input_{i}") for i, c in enumerate(inputs)])
+    prefix = "_" * (1 + max(map(len, kept), default=0))  # longer than every kept name, so no input's name clashes
+    source = df.select(*[F.col(f"`{c}`") for c in kept], *[F.col(f"`{c}`").alias(f"{prefix}{i}") for i, c in enumerate(inputs)])
     schema = StructType([*source.schema.fields[: len(kept)], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
