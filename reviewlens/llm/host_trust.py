@@ -1,8 +1,8 @@
 """URL filters: hand-kept rules first, then trust and distrust spread over links between hosts.
 
 Trust starts at hosts with pages that rules allow and follows links forward; distrust starts at
-hosts with blocked pages and follows links backward, to those that link there. Both are
-personalised PageRank over the host graph, in DataFrame functions only.
+hosts with blocked pages and follows links backward, to those that link there. Both are damped
+walks over the host graph, as in personalised PageRank, in DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -61,25 +61,27 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, max_steps: int = MAX_STEPS) -> DataFrame:
-    """Personalised PageRank of both kinds: (host, kind, score) from seeds of the same columns.
+    """Trust and distrust of every host they reach: (host, kind, score), each score from 0 to 1.
 
-    Of kind "trust", a host passes its score on in proportion to its links. Of kind "distrust",
-    scores flow against the links, in proportion to the links a host receives. Scores keep the
-    seeds' scale; the spread stops when a step moves less than a thousandth of it.
+    `seeds` has host, kind, score and `open`, the part of the host that its own pages leave
+    undecided; links decide on that part only. Distrust is the mean of the hosts a host links to,
+    trust the mean of those that link there, weighted by links. So a host that links to one other
+    host only is judged like that host, however many others do the same. Every further link on the
+    way damps the score. The spread stops when no host's score moves by more than a thousandth.
     """
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "links")
     both = forward.unionByName(backward)
-    share = both.groupBy("kind", "host").agg(F.sum("links").alias("all_links"))
-    edges = both.join(share, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("all_links")).alias("share")).checkpoint()
-    # What moves in a step shrinks by the damping factor, and the steps' sums are the scores.
-    moving = seeds.select("host", "kind", (F.col("score") * (1 - damping)).alias("score")).checkpoint()
-    start = moving.agg(F.sum("score")).first()[0] or 0.0
+    undecided = seeds.groupBy(F.col("host").alias("to")).agg(F.min("open").alias("open"))
+    part = both.groupBy("kind", "to").agg(F.sum("links").alias("all_links")).join(undecided, "to", "left")
+    share = F.col("links") / F.col("all_links") * F.coalesce("open", F.lit(1.0))
+    edges = both.join(part, ["kind", "to"]).select("kind", "host", "to", share.alias("share")).checkpoint()
+    moving = seeds.select("host", "kind", "score").checkpoint()
     steps = [moving]
     while len(steps) <= max_steps:
-        moving = moving.join(edges, ["kind", "host"]).groupBy(F.col("to").alias("host"), "kind").agg((F.sum(F.col("score") * F.col("share")) * damping).alias("score")).checkpoint()
-        moved = moving.agg(F.sum("score")).first()[0] or 0.0
-        if moved <= TOLERANCE * start:
+        kept = 1.0 if len(steps) == 1 else damping
+        moving = moving.join(edges, ["kind", "host"]).groupBy(F.col("to").alias("host"), "kind").agg((F.sum(F.col("score") * F.col("share")) * kept).alias("score")).checkpoint()
+        if (moving.agg(F.max("score")).first()[0] or 0.0) <= TOLERANCE:
             break
         steps.append(moving)
     return reduce(DataFrame.unionByName, steps).groupBy("host", "kind").agg(F.sum("score").alias("score"))
@@ -88,19 +90,24 @@ def spread_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING,
 def judge_pages(pages: DataFrame, rules: list[Rule], links: DataFrame | None = None, block_share: float = BLOCK_SHARE) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, and the host's distrust share.
 
-    The longest fitting rule decides. Pages without one are blocked if distrust makes up at least
-    `block_share` of their host's score. The score counts a few neutral pages too, so one blocked
-    page doesn't condemn a host; hosts that no score reaches, an empty host among them, are allowed. `links` replaces the links found in the pages' own HTML.
+    The longest fitting rule decides. Pages without one are blocked if their host's distrust share
+    is at least `block_share`. A few neutral pages are added to those of each host that rules
+    decide, so one blocked page condemns neither the host nor those that link there. Trust lowers
+    the share where both together exceed the whole. Hosts that no score reaches, an empty host among
+    them, are allowed. `links` replaces the links found in the pages' own HTML.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     host, path = url_parts(F.col("url"))
     placed = pages.select("page_id", host.alias("host"), path.alias("path"))
     placed = placed.withColumn("found", matching_rule(rules, F.col("host"), F.col("path")))
-    kind = F.when(F.col("found.verdict") == "allow", "trust").otherwise("distrust")
-    seeds = placed.where("found is not null").groupBy("host", kind.alias("kind")).agg(F.count("*").cast("double").alias("score"))
+    blocked = F.count(F.when(F.col("found.verdict") == "block", 1))
+    ruled = placed.where("found is not null").groupBy("host").agg(blocked.alias("blocked"), F.count("*").alias("pages"))
+    kinds = F.expr("stack(2, 'trust', pages - blocked, 'distrust', blocked) as (kind, n)")
+    weight = F.col("pages") + NEUTRAL_PAGES
+    seeds = ruled.select("host", "pages", kinds).where("n > 0").select("host", "kind", (F.col("n") / weight).alias("score"), (NEUTRAL_PAGES / weight).alias("open"))
     scores = spread_scores(seeds, host_links(pages) if links is None else links)
     distrust = F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0))
-    hosts = scores.groupBy("host").agg((distrust / (F.sum("score") + NEUTRAL_PAGES * (1 - DAMPING))).alias("distrust_share"))
+    hosts = scores.groupBy("host").agg((distrust / F.greatest(F.sum("score"), F.lit(1.0))).alias("distrust_share"))
     judged = placed.join(hosts, "host", "left")
     by_host = F.when(F.col("distrust_share") >= block_share, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("found.name").alias("rule"), F.coalesce("found.verdict", by_host).alias("verdict"), "distrust_share")

@@ -87,6 +87,18 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
     assert found[4]["distrust_share"] == 0 and found[5]["path"] == "/p"
 
 
+def test_distrust_reaches_every_host_that_links_only_to_a_blocked_one(spark):
+    rules = [host_trust.Rule("block", "bad.com", "/"), host_trust.Rule("allow", "good.org", "/")]
+    schema = "page_id long, url string, html string"
+    to_bad, mixed = '<a href="http://bad.com/">', "".join(f'<a href="http://site{i}.net/">' for i in range(9))
+    linkers = [(i, f"http://linker{i}.net/", to_bad) for i in range(20)] + [(20, "http://directory.net/", to_bad + mixed), (21, "http://praised.net/", to_bad)]
+    praise = [(100 + i, f"http://good.org/{i}", '<a href="http://praised.net/">') for i in range(20)]
+    for crawled, verdict in ((1, "allow"), (12, "block"), (100, "block"), (400, "block")):
+        pages = linkers + praise + [(1000 + i, f"http://bad.com/{i}", mixed) for i in range(crawled)]
+        found = {r["page_id"]: r["verdict"] for r in host_trust.judge_pages(spark.createDataFrame(pages, schema), rules).collect()}
+        assert {found[i] for i in range(20)} == {verdict} and found[20] == found[21] == "allow", crawled
+
+
 def test_quotations_link_to_the_latest_source(spark):
     # Made-up chat turns: 2 answers 0 past 1; 3 answers 2 and carries its quotation one level deeper.
     turns = [
