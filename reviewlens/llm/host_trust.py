@@ -53,10 +53,11 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Links between different hosts (source, target, links), from absolute addresses in `html`."""
-    targets = F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?([a-z][a-z0-9+.-]*://[^\s"'<>]+)"""), F.lit(1))
+    """Links between different hosts (source, target, links), from addresses in `html` that name a host, with or without a scheme."""
+    targets = F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^\s"'<>]+)"""), F.lit(1))
     found = pages.select(url_parts(F.col("url"))[0].alias("source"), F.explode(targets).alias("link"))
-    found = found.select("source", url_parts(F.col("link"))[0].alias("target"))
+    full = F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).otherwise(F.col("link"))
+    found = found.select("source", url_parts(full)[0].alias("target"))
     return found.where("source <> '' and target <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 

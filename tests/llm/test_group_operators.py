@@ -99,6 +99,12 @@ def test_distrust_reaches_every_host_that_links_only_to_a_blocked_one(spark):
         assert {found[i] for i in range(20)} == {verdict} and found[20] == found[21] == "allow", crawled
 
 
+def test_links_without_a_scheme_name_their_host(spark):
+    html = """<a href="//Other.example/x?u=http://c.net/"> <a href='https://b.org'> <a href=//other.example> <a href="/a//b"> <a href="x//y">"""
+    pages = spark.createDataFrame([("http://a.com/", html)], "url string, html string")
+    assert sorted(map(tuple, host_trust.host_links(pages).collect())) == [("a.com", "b.org", 1), ("a.com", "other.example", 2)]
+
+
 def test_quotations_link_to_the_latest_source(spark):
     # Made-up chat turns: 2 answers 0 past 1; 3 answers 2 and carries its quotation one level deeper.
     turns = [
