@@ -118,6 +118,18 @@ def test_quotations_link_to_the_latest_source(spark):
     assert found[2, 0]["reply_to"] is None and len(found) == len(turns)
 
 
+def test_quotations_link_at_every_level_and_however_wrapped(spark):
+    # Made-up chat turns.
+    texts = {
+        0: "Where is the key?", 1: "The spare one hangs behind the blue door, next to the old map of the harbour.", 2: "鍵はどこにありますか",
+        3: "> Ann wrote:\n> > Where is the key?\nNo idea", 4: "> hangs behind the\n> blue door, next to the old\n> map\nThanks", 5: "> Where is\n> the key?\nHere",
+        6: "> 鍵はどこ\n> にありますか\n箱の中", 7: ">>> Where is the key?\n>> No\n>> idea\n> unknown words\nWell", 8: "> > The spare one hangs behind the blue door\n> Here\nGood",
+    }
+    rows = [(1, turn, "user", text) for turn, text in texts.items()]
+    found = quotes.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r["turn"]: r["reply_to"] for r in found} == {0: None, 1: None, 2: None, 3: 0, 4: 1, 5: 0, 6: 2, 7: 3, 8: 5}
+
+
 def test_pipeline_keeps_documents_columns(spark, sf001):
     import corpus_pipeline
 
