@@ -1,7 +1,7 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-A model is a sorted array of four-character sequences with one log probability per language. A
-text's language is the one with the lowest cross-entropy per character; a text that its best
+Each language has its own model, and a table holds all languages' log probabilities of the most
+frequent four-character sequences. A text's language is the one with the lowest cross-entropy per character; a text that its best
 language still explains much worse than that language's training text is rejected.
 """
 
@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.batches import append_columns
+from reviewlens.session import ensure_checkpoint_dir
 
 ORDER = 4
 CHAR_BITS = 16
 DISCOUNT = 0.75
-MAX_SEQUENCES = 2_000_000
+MAX_SEQUENCES = 2_000_000  # per language
+TABLE_CELLS = 1 << 24
 UNKNOWN = "und"
 EVIDENCE_CHARS = 50  # characters after which more text no longer sharpens the score
 
@@ -127,7 +129,7 @@ def log_probabilities(model: CharModel, wanted: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """All languages over the union of their sequences, with each one's usual cross-entropy."""
+    """All languages, with each one's usual cross-entropy, and a table of the most frequent sequences."""
 
     names: list[str]
     models: list[CharModel]
@@ -137,20 +139,36 @@ class LanguageModel:
     spread: np.ndarray
 
 
-def fit_languages(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) -> LanguageModel:
+def bounded_counts(labelled: DataFrame, max_sequences: int) -> DataFrame:
+    """Sequence counts with at most `max_sequences` per language, the most frequent first."""
+    ensure_checkpoint_dir(labelled.sparkSession)
+    counts = sequence_counts(labelled).checkpoint()
+    large = [r["lang"] for r in counts.groupBy("lang").count().where(F.col("count") > max_sequences).collect()]
+    kept = counts.where(~F.col("lang").isin(large)) if large else counts
+    for name in large:
+        kept = kept.unionByName(counts.where(F.col("lang") == name).orderBy(F.desc("n"), "key").limit(max_sequences))
+    return kept
+
+
+def fit_languages(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES, table_cells: int = TABLE_CELLS) -> LanguageModel:
     """Fit one model per value of `lang` from the whole texts of rows that have both.
 
-    The model keeps at most `max_sequences` sequences, the most frequent first; this bounds what
-    each task holds. Without any labelled text there is nothing to choose from, and every text
-    gets the unknown language.
+    Each language keeps up to `max_sequences` sequences of its own, the most frequent first, so none
+    takes another's place; memory grows with the number of languages. `table_cells` bounds the table
+    of ready log probabilities; those of other sequences are computed when a text has them, with the
+    same result. Without any labelled text there is nothing to choose from, and every text gets the
+    unknown language.
     """
-    counts = sequence_counts(labelled).orderBy(F.desc("n"), "lang", "key").limit(max_sequences).toPandas()
+    counts = bounded_counts(labelled, max_sequences).toPandas()
     names = sorted(counts["lang"].unique())
     keys = counts["key"].to_numpy(np.int64).view(np.uint64)
     sizes = counts["n"].to_numpy(np.int64)
     characters = len(np.unique(keys & np.uint64(0xFFFF))) + 1
     models, usual, spread = [], [], []
-    union = np.unique(keys)
+    union, place = np.unique(keys, return_inverse=True)
+    rows = max(1, table_cells // max(1, len(names)))
+    if len(union) > rows:
+        union = np.sort(union[np.argsort(-np.bincount(place, weights=sizes), kind="stable")[:rows]])
     logs = np.zeros((len(union), len(names)), dtype=np.float32)
     for i, name in enumerate(names):
         own = (counts["lang"] == name).to_numpy()

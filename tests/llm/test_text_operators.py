@@ -88,6 +88,21 @@ def test_languages_of_held_out_documents(spark, sf001):
         assert (r["lang_pred"] == "und") == (not re.search(r"[^\W\d_]", r["text"] or "")) and 0 <= r["lang_score"] <= 1
 
 
+def test_a_large_language_leaves_small_ones_their_sequences(spark):
+    rng = random.Random(31)
+    large = ["".join(chr(rng.randint(0x4E00, 0x4FFF)) for _ in range(400)) * 3 for _ in range(10)]
+    small = documents(spark, ["guten tag und auf wiedersehen"], lang="de")
+    docs = documents(spark, large, lang="zh").unionByName(small)
+    model = language.fit_languages(docs, max_sequences=500)
+    assert model.names == ["de", "zh"] and len(model.models[1].keys[-1]) == 500
+    assert model.models[0].keys[-1].tolist() == language.fit_languages(small).models[0].keys[-1].tolist()
+    small_table = language.fit_languages(docs, max_sequences=500, table_cells=8)
+    assert len(small_table.keys) == 4
+    found = [language.identify_language(docs, m).drop("Fingerprint").collect() for m in (model, small_table)]
+    for one, other in zip(*found):
+        assert one["lang_pred"] == other["lang_pred"] == one["lang"] and abs(one["cross_entropy"] - other["cross_entropy"]) < 1e-5
+
+
 def test_character_probabilities_sum_to_one():
     packed, _ = language.char_sequences(["abba baab abc"], language.letter_table())
     keys, counts = np.unique(packed, return_counts=True)
