@@ -62,10 +62,10 @@ def append_columns(
 
 
 def row_runs(batch: pa.RecordBatch, max_bytes: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose longest string column holds about `max_bytes`."""
+    """Cut a batch into runs of rows whose longest string or binary column holds about `max_bytes`."""
     ends = np.zeros(batch.num_rows, dtype=np.int64)
     for column in batch.columns:
-        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+        if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
             ends = np.maximum(ends, np.cumsum(sizes, dtype=np.int64))
     start = 0

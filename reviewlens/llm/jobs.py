@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.byte_pairs import decode_ids, encode_texts
 from reviewlens.llm.contamination import benchmark_overlap, is_contaminated
 from reviewlens.llm.host_trust import Rule, judge_pages
 from reviewlens.llm.language import fit_languages, identify_language
+from reviewlens.llm.lexical_search import search
 from reviewlens.llm.outliers import quality_verdicts
+from reviewlens.llm.phrases import top_phrases
 from reviewlens.llm.pieces import encode_pieces, read_model
 from reviewlens.llm.ratings import fit_rated, grade_documents
 from reviewlens.llm.shards import shard_documents
@@ -28,6 +31,7 @@ URL_RULES = [
 GRADE = "case when toxic = 1 then 0 when quality = 0 then 1 when quality = 1 then 2 end"
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,3 +106,20 @@ def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 40) ->
     """Shard and slot of every document, with shards of nearly equal bytes and equal texts together."""
     placed = shard_documents(table(spark, tables_dir, "documents"), shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def byte_pair_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the bytes they decode to."""
+    ranks = read_ranks(vocabulary_file(MULTILINGUAL_RANKS, tokenizer_dir))
+    decoded = decode_ids(encode_texts(table(spark, tables_dir, "documents"), ranks, keep=["doc_id"]), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words go together most."""
+    return top_phrases(table(spark, tables_dir, "documents"))
