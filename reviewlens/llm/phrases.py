@@ -4,8 +4,8 @@ Each task indexes its texts in shards. A shard's index holds the order of all wo
 words that follow and by the words that precede, and, for each place in that order, the word on the
 other side (the Burrows-Wheeler transform). A phrase is an interval in both orders. Growing it by a
 word on either side gives the intervals and counts of all its extensions at once. Spark adds up the
-shards' counts. Longer phrases are only looked for where all their words, then all their word
-pairs, are frequent in the whole corpus.
+shards' counts. Two passes go before: they add up words, then word pairs, by a hash of limited range,
+so that phrases are only looked for where all their words and pairs can be frequent.
 """
 
 from __future__ import annotations
@@ -26,11 +26,13 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_BYTES = byte_set(b" \t" + PIECE_ENDS, inverted=True)
 PIECE_END_BYTES = byte_set(PIECE_ENDS)
 UNKNOWN_LANGUAGE = "und"
-#: Words per index: about 500 MB of arrays at their peak.
-SHARD_WORDS = 3_000_000
-#: Size of the filter of frequent words or pairs that goes to every task, as a power of two bits: 32 MB at most.
-LEAST_FILTER_BITS, MOST_FILTER_BITS = 16, 28
-COUNT_SCHEMA = "lang string, phrase string, key long, n long"
+#: Words per index: about 200 MB of arrays at their peak.
+SHARD_WORDS = 1_000_000
+#: Range of the hashes that words and pairs are counted by, as powers of two; it follows the corpus size.
+#: The filters sent to every task have a bit for each: 64 MB at most.
+LEAST_RANGE_BITS, MOST_RANGE_BITS, TEXT_BYTES_PER_HASH = 16, 29, 128
+HELD_HASHES = 4_000_000
+BROADCAST_LANGUAGES = 100_000
 
 
 @dataclass
@@ -178,55 +180,101 @@ def indexed_runs(ids: np.ndarray, linked: np.ndarray, least: int) -> np.ndarray:
     return symbols
 
 
-def shard_phrases(words: Words, shortest: int, longest: int, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
-    """(language places, phrases, keys, counts) of a shard's phrases, one length at a time.
-
-    `filters` hold the frequent words and, if given, the frequent word pairs; every longer phrase
-    that is frequent in the corpus passes them.
-    """
-    linked = words.linked
+def frequent_links(words: Words, filters: list[np.ndarray]) -> np.ndarray:
+    """Where a word and the next belong to one piece and pass the filters of words and of pairs given so far."""
+    linked = words.linked.copy()
     if filters:
         frequent = may_hold(filters[0], words.keys)
-        linked = linked & frequent & np.append(frequent[1:], False)
+        linked[:-1] &= frequent[:-1] & frequent[1:]
     if len(filters) > 1:
-        linked = linked.copy()
         pairs = np.flatnonzero(linked)
         linked[pairs] = may_hold(filters[1], pair_keys(words.keys[pairs], words.keys[pairs + 1]))
-    touched = linked | np.concatenate([[False], linked[:-1]]) if shortest > 1 else np.ones(len(words), dtype=bool)
-    at = np.flatnonzero(touched)
+    return linked
+
+
+def counted_hashes(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    hashes, counts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(hashes)
+    hashes, counts = hashes[order], counts[order]
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(hashes)), dtype=bool), hashes[1:] != hashes[:-1]]))
+    return hashes[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def frequent_hashes(docs: DataFrame, least_count: int, bits: int, filters: list[np.ndarray]) -> np.ndarray:
+    """A filter of the words, or with the words' filter given of the pairs, that can have this count.
+
+    Keys that share a hash are counted together, so none is missed. While the corpus has up to some
+    tens of words per hash, few others pass; beyond that the next pass has more to count, with the
+    same result.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def emit() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(x.astype(np.int32)) for x in counted_hashes(parts)], ["hash", "n"])
+
+        parts, held = [], 0
+        for batch in batches:
+            for rows in row_runs(batch):
+                for words in read_words(rows.column(0), rows.column(1), []):
+                    keys = words.keys
+                    if filters:
+                        pairs = np.flatnonzero(frequent_links(words, filters))
+                        keys = pair_keys(keys[pairs], keys[pairs + 1])
+                    hashes = np.sort((keys & np.uint64((1 << bits) - 1)).astype(np.int32))
+                    first = np.flatnonzero(np.diff(hashes, prepend=-1))
+                    parts.append((hashes[first], np.diff(first, append=len(hashes))))
+                    held += len(first)
+                    if held >= HELD_HASHES:
+                        parts = [counted_hashes(parts)]
+                        held = len(parts[0][0])
+                        if held >= HELD_HASHES // 2:
+                            yield emit()
+                            parts, held = [], 0
+        if parts:
+            yield emit()
+
+    counted = docs.mapInArrow(run, "hash int, n int").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    place = F.col("hash").cast("long") + 1
+    rows = counted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    held = np.zeros((1 << bits) // 8, dtype=np.uint8)
+    for row in rows.toLocalIterator():
+        part = np.frombuffer(row["bits"], dtype=np.uint8)[: len(held)]
+        held[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
+    return held
+
+
+def shard_phrases(words: Words, longest: int, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """(language places, phrases, counts) of a shard's phrases that pass the filters, one length at a time."""
+    at = np.flatnonzero(may_hold(filters[0], words.keys))
+    if not len(at):
+        return
     _, first, ids = np.unique(words.keys[at], return_index=True, return_inverse=True)
     first = at[first]
-    if not len(first):
-        return
-    strings = word_strings(words, first)
-    if longest == 1:
-        yield words.langs[first], strings, words.keys[first], np.bincount(ids)
-        return
-    index = PhraseIndex(indexed_runs(ids + 1, linked[at], shortest), longest)
-    phrases = index.single_words()
-    for length in range(2, longest + 1):
-        phrases = index.extensions(phrases, left=length % 2 == 0)
-        if length >= shortest and len(phrases.sizes):
+    strings, langs = word_strings(words, first), words.langs[first]
+    yield langs, strings, np.bincount(ids)
+    if longest > 1:
+        # Linked words are neighbours, so leaving out the others moves none of them apart.
+        index = PhraseIndex(indexed_runs(ids + 1, frequent_links(words, filters)[at], 2), longest)
+        phrases = index.single_words()
+        for length in range(2, longest + 1):
+            phrases = index.extensions(phrases, left=length % 2 == 0)
             columns = phrases.words.T - 1
-            text = pa.compute.binary_join_element_wise(*[strings.take(pa.array(c)) for c in columns], " ")
-            keys = pair_keys(words.keys[first[columns[0]]], words.keys[first[columns[1]]])
-            yield words.langs[first[columns[0]]], text, keys, phrases.sizes
+            yield langs[columns[0]], pa.compute.binary_join_element_wise(*[strings.take(pa.array(c)) for c in columns], " "), phrases.sizes
 
 
-def count_phrases(docs: DataFrame, shortest: int, longest: int, filters: list[np.ndarray], shard_words: int = SHARD_WORDS) -> DataFrame:
-    """(lang, phrase, key, n) per shard and phrase; single words come with each language's total as a null phrase."""
+def count_phrases(docs: DataFrame, longest: int, filters: list[np.ndarray], shard_words: int) -> DataFrame:
+    """(lang, phrase, n) per shard and phrase, and each language's number of words with a null phrase."""
 
     def emit(parts: list[Words], known: list[str]) -> Iterator[pa.RecordBatch]:
         words = joined_words(parts)
-        if shortest == 1:
-            totals = np.bincount(words.langs, minlength=len(known))
-            yield pa.record_batch([pa.array(known), pa.nulls(len(known), pa.string()), pa.nulls(len(known), pa.int64()), pa.array(totals)], names)
-        for langs, phrases, keys, counts in shard_phrases(words, shortest, longest, filters):
-            whole = pa.record_batch([pa.array(known).take(pa.array(langs)), phrases, pa.array(keys.view(np.int64)), pa.array(counts)], names)
+        totals = np.bincount(words.langs, minlength=len(known))
+        yield pa.record_batch([pa.array(known), pa.nulls(len(known), pa.string()), pa.array(totals)], names)
+        for langs, phrases, counts in shard_phrases(words, longest, filters):
+            whole = pa.record_batch([pa.array(known).take(pa.array(langs)), phrases, pa.array(counts)], names)
             for start in range(0, len(langs), 100_000):
                 yield whole.slice(start, 100_000)
 
-    names = ["lang", "phrase", "key", "n"]
+    names = ["lang", "phrase", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, known, held = [], [], 0
@@ -241,44 +289,25 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, filters: list[np
         if parts:
             yield from emit(parts, known)
 
-    return docs.select(F.col("text"), F.col("lang").cast("string").alias("lang")).mapInArrow(run, COUNT_SCHEMA)
-
-
-def key_filter(frequent: DataFrame) -> np.ndarray:
-    """A bitmap that holds all keys, and few others while there are up to a few million."""
-    n = frequent.count()
-    bits = min(MOST_FILTER_BITS, max(LEAST_FILTER_BITS, (32 * n).bit_length()))
-    place = F.col("key").bitwiseAND((1 << bits) - 1) + 1
-    rows = frequent.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    held = np.zeros((1 << bits) // 8, dtype=np.uint8)
-    for row in rows.toLocalIterator():
-        part = np.frombuffer(row["bits"], dtype=np.uint8)
-        held[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
-    return held
+    return docs.mapInArrow(run, "lang string, phrase string, n long")
 
 
 def phrase_frequencies(docs: DataFrame, least_count: int = 100, longest: int = 5, shard_words: int = SHARD_WORDS) -> DataFrame:
     """(lang, phrase, n) of all phrases of up to `longest` words with at least this count in their language.
 
-    A null phrase gives the language's number of words. The counts are exact: the filters between the
-    passes only leave out phrases that hold a word or pair too rare for the phrase to be frequent.
+    A null phrase gives the language's number of words. The counts are exact.
     """
     spark = docs.sparkSession
-    folder = work_folder(spark, "phrases")
-    filters, levels = [], []
-    for shortest, last in [(1, 1), (2, 2), (3, longest)]:
-        if shortest > longest:
-            break
-        counted = count_phrases(docs, shortest, last, filters, shard_words).groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.any_value("key").alias("key"))
-        path = f"{folder}/words-{shortest}.parquet"
-        counted.where(F.col("phrase").isNull() | (F.col("n") >= least_count)).write.parquet(path)
-        levels.append(spark.read.parquet(path))
-        if last < longest:
-            filters = [*filters, key_filter(levels[-1].where("phrase is not null"))]
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.unionByName(level)
-    return found.select("lang", "phrase", "n")
+    docs = docs.select(F.col("text"), F.col("lang").cast("string").alias("lang"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(MOST_RANGE_BITS, max(LEAST_RANGE_BITS, (size // TEXT_BYTES_PER_HASH).bit_length()))
+    filters: list[np.ndarray] = []
+    for _ in range(min(2, longest)):
+        filters = [*filters, frequent_hashes(docs, least_count, bits, filters)]
+    counted = count_phrases(docs, longest, filters, shard_words).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    path = f"{work_folder(spark, 'phrases')}/frequencies.parquet"
+    counted.where(F.col("phrase").isNull() | (F.col("n") >= least_count)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def part_of(words: str, first: F.Column | int, size: F.Column | int) -> F.Column:
@@ -298,7 +327,7 @@ def phrase_scores(frequencies: DataFrame) -> DataFrame:
     cuts = cuts.select("lang", "phrase", "a", "k", part_of("words", 1, F.col("k")).alias("head"), part_of("words", F.col("k") + 1, F.size("words")).alias("tail"))
     heads = counts.select("lang", F.col("phrase").alias("head"), F.col("n").alias("l"))
     tails = counts.select("lang", F.col("phrase").alias("tail"), F.col("n").alias("r"))
-    # One row per language, but still left to Spark to broadcast by its size.
+    totals = F.broadcast(totals) if totals.count() <= BROADCAST_LANGUAGES else totals
     parts = cuts.join(heads, ["lang", "head"]).join(tails, ["lang", "tail"]).join(totals, "lang")
     score = F.expr(f"(cast(1000 * a as {exact}) * cast(total as {exact})) div (cast(l as {exact}) * cast(r as {exact}))")
     weakest = parts.groupBy("lang", "phrase", "a", F.col("total").alias("n")).agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
