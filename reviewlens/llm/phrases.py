@@ -4,14 +4,15 @@ Each task indexes its texts in shards. A shard's index holds the order of all wo
 words that follow and by the words that precede, and, for each place in that order, the word on the
 other side (the Burrows-Wheeler transform). A phrase is an interval in both orders. Growing it by a
 word on either side gives the intervals and counts of all its extensions at once. Spark adds up the
-shards' counts. Two passes go before: they add up words, then word pairs, by a hash of limited range,
-so that phrases are only looked for where all their words and pairs can be frequent.
+shards' counts. Some passes go before: they add up ever longer phrases by a hash of limited range, so
+that the index only follows phrases that can be frequent in the whole corpus.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +29,12 @@ PIECE_END_BYTES = byte_set(PIECE_ENDS)
 UNKNOWN_LANGUAGE = "und"
 #: Words per index: about 200 MB of arrays at their peak.
 SHARD_WORDS = 1_000_000
-#: Range of the hashes that words and pairs are counted by, as powers of two; it follows the corpus size.
+#: Range of the hashes that phrases are counted by, as powers of two; it follows the corpus size.
 #: The filters sent to every task have a bit for each: 64 MB at most.
 LEAST_RANGE_BITS, MOST_RANGE_BITS, TEXT_BYTES_PER_HASH = 16, 29, 128
 HELD_HASHES = 4_000_000
+#: Hashes are sent in parts of this range, as two-byte numbers.
+PART_RANGE = 1 << 16
 BROADCAST_LANGUAGES = 100_000
 
 
@@ -89,7 +92,8 @@ def word_strings(words: Words, at: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def longer_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of phrases from those of all their words but the last, and those of the last."""
     mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
@@ -135,6 +139,9 @@ class Phrases:
     sizes: np.ndarray
     starts: tuple[np.ndarray, np.ndarray]  # in the order by following words and by preceding words
 
+    def where(self, chosen: np.ndarray) -> Phrases:
+        return Phrases(self.words[chosen], self.sizes[chosen], (self.starts[0][chosen], self.starts[1][chosen]))
+
 
 class PhraseIndex:
     """A bidirectional FM-index over the word ids 1, 2, ... with 0 between runs of words."""
@@ -180,47 +187,51 @@ def indexed_runs(ids: np.ndarray, linked: np.ndarray, least: int) -> np.ndarray:
     return symbols
 
 
-def frequent_links(words: Words, filters: list[np.ndarray]) -> np.ndarray:
-    """Where a word and the next belong to one piece and pass the filters of words and of pairs given so far."""
-    linked = words.linked.copy()
-    if filters:
-        frequent = may_hold(filters[0], words.keys)
-        linked[:-1] &= frequent[:-1] & frequent[1:]
-    if len(filters) > 1:
-        pairs = np.flatnonzero(linked)
-        linked[pairs] = may_hold(filters[1], pair_keys(words.keys[pairs], words.keys[pairs + 1]))
-    return linked
+def phrase_places(words: Words, longest: int, filters: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(places, keys) of the phrases of 1, 2, ... words that pass the filters of their length, as all their parts do."""
+    at, keys = np.arange(len(words)), words.keys
+    for length in range(1, longest + 1):
+        if length > 1:
+            whole = np.flatnonzero((np.diff(at) == 1) & words.linked[at[:-1]])
+            at, keys = at[whole], longer_keys(keys[whole], words.keys[at[whole] + length - 1])
+        if length in filters:
+            passed = may_hold(filters[length], keys)
+            at, keys = at[passed], keys[passed]
+        yield at, keys
 
 
 def counted_hashes(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     hashes, counts = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order]
-    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(hashes)), dtype=bool), hashes[1:] != hashes[:-1]]))
+    first = np.flatnonzero(np.diff(hashes, prepend=-1))
     return hashes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def frequent_hashes(docs: DataFrame, least_count: int, bits: int, filters: list[np.ndarray]) -> np.ndarray:
-    """A filter of the words, or with the words' filter given of the pairs, that can have this count.
+def frequent_hashes(docs: DataFrame, least_count: int, bits: int, lengths: Sequence[int], filters: dict[int, np.ndarray]) -> np.ndarray:
+    """A filter of the phrases of these lengths that can have this count.
 
     Keys that share a hash are counted together, so none is missed. While the corpus has up to some
     tens of words per hash, few others pass; beyond that the next pass has more to count, with the
     same result.
     """
+    count_type = np.min_scalar_type(least_count)  # a task's larger counts are sent as least_count, which is enough
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def emit() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(x.astype(np.int32)) for x in counted_hashes(parts)], ["hash", "n"])
+    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, counts = counted_hashes(parts)
+        counts = np.minimum(counts, least_count).astype(count_type)
+        part, first = np.unique(hashes // PART_RANGE, return_index=True)
+        ranges = list(zip(first, [*first[1:], len(hashes)]))
+        low = (hashes % PART_RANGE).astype(np.uint16)
+        return pa.record_batch([pa.array(part, pa.int32()), *[pa.array([x[a:b].tobytes() for a, b in ranges], pa.binary()) for x in (low, counts)]], ["part", "hashes", "counts"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
             for rows in row_runs(batch):
                 for words in read_words(rows.column(0), rows.column(1), []):
-                    keys = words.keys
-                    if filters:
-                        pairs = np.flatnonzero(frequent_links(words, filters))
-                        keys = pair_keys(keys[pairs], keys[pairs + 1])
-                    hashes = np.sort((keys & np.uint64((1 << bits) - 1)).astype(np.int32))
+                    found = [keys for _, keys in phrase_places(words, lengths[-1], filters)][lengths[0] - 1 :]
+                    hashes = np.sort((np.concatenate(found) & np.uint64((1 << bits) - 1)).astype(np.int32))
                     first = np.flatnonzero(np.diff(hashes, prepend=-1))
                     parts.append((hashes[first], np.diff(first, append=len(hashes))))
                     held += len(first)
@@ -228,41 +239,57 @@ def frequent_hashes(docs: DataFrame, least_count: int, bits: int, filters: list[
                         parts = [counted_hashes(parts)]
                         held = len(parts[0][0])
                         if held >= HELD_HASHES // 2:
-                            yield emit()
+                            yield packed(parts)
                             parts, held = [], 0
         if parts:
-            yield emit()
+            yield packed(parts)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def bitmap() -> pa.RecordBatch:
+            return pa.record_batch([pa.array([part], pa.int32()), pa.array([np.packbits(total >= least_count, bitorder="little").tobytes()])], ["part", "bits"])
 
-    counted = docs.mapInArrow(run, "hash int, n int").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    place = F.col("hash").cast("long") + 1
-    rows = counted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        part, total = None, np.zeros(PART_RANGE, dtype=np.int64)
+        for batch in batches:
+            for row_part, hashes, counts in zip(*[c.to_pylist() for c in batch.columns]):
+                if row_part != part:
+                    if part is not None:
+                        yield bitmap()
+                    part, total = row_part, np.zeros(PART_RANGE, dtype=np.int64)
+                total[np.frombuffer(hashes, dtype=np.uint16)] += np.frombuffer(counts, dtype=count_type)
+        if part is not None:
+            yield bitmap()
+
+    counted = docs.mapInArrow(count, "part int, hashes binary, counts binary")
+    frequent = counted.repartition("part").sortWithinPartitions("part").mapInArrow(add_up, "part int, bits binary")
     held = np.zeros((1 << bits) // 8, dtype=np.uint8)
-    for row in rows.toLocalIterator():
-        part = np.frombuffer(row["bits"], dtype=np.uint8)[: len(held)]
-        held[(row["part"] - 1) * len(part) : row["part"] * len(part)] = part
+    for row in frequent.toLocalIterator():
+        held[row["part"] * PART_RANGE // 8 :][: PART_RANGE // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
     return held
 
 
-def shard_phrases(words: Words, longest: int, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+def shard_phrases(words: Words, longest: int, filters: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
     """(language places, phrases, counts) of a shard's phrases that pass the filters, one length at a time."""
-    at = np.flatnonzero(may_hold(filters[0], words.keys))
+    (at, keys), *pairs = phrase_places(words, min(2, longest), filters)
     if not len(at):
         return
-    _, first, ids = np.unique(words.keys[at], return_index=True, return_inverse=True)
-    first = at[first]
-    strings, langs = word_strings(words, first), words.langs[first]
+    keys, first, ids = np.unique(keys, return_index=True, return_inverse=True)
+    strings, langs = word_strings(words, at[first]), words.langs[at[first]]
     yield langs, strings, np.bincount(ids)
     if longest > 1:
+        linked = np.zeros(len(words), dtype=bool)
+        linked[pairs[0][0]] = True
         # Linked words are neighbours, so leaving out the others moves none of them apart.
-        index = PhraseIndex(indexed_runs(ids + 1, frequent_links(words, filters)[at], 2), longest)
+        index = PhraseIndex(indexed_runs(ids + 1, linked[at], 2), longest)
         phrases = index.single_words()
         for length in range(2, longest + 1):
             phrases = index.extensions(phrases, left=length % 2 == 0)
             columns = phrases.words.T - 1
+            phrases = phrases.where(may_hold(filters[length], functools.reduce(longer_keys, [keys[c] for c in columns])))
+            columns = phrases.words.T - 1
             yield langs[columns[0]], pa.compute.binary_join_element_wise(*[strings.take(pa.array(c)) for c in columns], " "), phrases.sizes
 
 
-def count_phrases(docs: DataFrame, longest: int, filters: list[np.ndarray], shard_words: int) -> DataFrame:
+def count_phrases(docs: DataFrame, longest: int, filters: dict[int, np.ndarray], shard_words: int) -> DataFrame:
     """(lang, phrase, n) per shard and phrase, and each language's number of words with a null phrase."""
 
     def emit(parts: list[Words], known: list[str]) -> Iterator[pa.RecordBatch]:
@@ -301,9 +328,9 @@ def phrase_frequencies(docs: DataFrame, least_count: int = 100, longest: int = 5
     docs = docs.select(F.col("text"), F.col("lang").cast("string").alias("lang"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MOST_RANGE_BITS, max(LEAST_RANGE_BITS, (size // TEXT_BYTES_PER_HASH).bit_length()))
-    filters: list[np.ndarray] = []
-    for _ in range(min(2, longest)):
-        filters = [*filters, frequent_hashes(docs, least_count, bits, filters)]
+    filters: dict[int, np.ndarray] = {}
+    for lengths in [(1,), *[tuple(range(k, min(k + 2, longest + 1))) for k in range(2, longest + 1, 2)]]:
+        filters |= dict.fromkeys(lengths, frequent_hashes(docs, least_count, bits, lengths, filters))
     counted = count_phrases(docs, longest, filters, shard_words).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     path = f"{work_folder(spark, 'phrases')}/frequencies.parquet"
     counted.where(F.col("phrase").isNull() | (F.col("n") >= least_count)).write.parquet(path)
