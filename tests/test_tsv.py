@@ -1,5 +1,7 @@
 """Parsing raw review files (content made up for the test, dirty on purpose)."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +97,36 @@ def test_ingest_writes_landed_and_quarantined_records(spark, scratch_dir):
     assert {r["line_no"] for r in landed.collect()} == {1, 2, 4, 6, 7, 8, 10}
     quarantine = store.read_table(spark, f"{scratch_dir}/out/quarantine", "quarantine")
     assert [tuple(r) for r in quarantine.collect()] == [("one.tsv", 3, 6)]
+
+
+def made_up_file(seed: int) -> bytes:
+    """Random fields with quotes, tabs and line ends in all positions (made up for the test)."""
+    draw = random.Random(seed)
+    pieces = [b"a", b"b c", b'"', b'""', b"\t", b"\n", b"\r\n", b"\xe9", "é".encode(), b'"x\ny"', b'\t"', b'"\t', b'"\n', b"NA"]
+    return b"1\tp\tr\td\tx\n" + b"".join(draw.choices(pieces, k=draw.randrange(400)))
+
+
+def test_long_files_parsed_in_ranges_give_the_same_rows(spark):
+    contents = {f"{i}.tsv": made_up_file(i) for i in range(60)}
+    contents |= {"quoted start.tsv": b'"a\n\n' + b"b\n" * 90 + b'"\tb\tc\n1\t2\t3\t4\n', "blank start.tsv": b"\n" * 200 + b"1\t2\n1\t2\t3\n"}
+    contents |= {"never closed.tsv": b'1\t2\n1\t"x\n' + b'say ""hi""\n' * 30, "short.tsv": b"1\t2"}
+    files = spark.createDataFrame([(p, bytearray(c)) for p, c in contents.items()], "path string, content binary")
+    expected = [row for path, content in contents.items() for row in tsv.parse_file(path, content, width=None)]
+    for range_bytes in (7, 64, 500):
+        found = [tuple(r) for r in tsv.parse_review_files(files, range_bytes=range_bytes).collect()]
+        assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_many_tasks_parse_one_file(spark):
+    draw = random.Random(1)
+    rows = [b'1\tp\tr\td\t"%s\nend"\n' % draw.randbytes(40).hex().encode() for _ in range(100_000)]
+    files = spark.createDataFrame([("big.tsv", bytearray(b"".join(rows)))], "path string, content binary")
+    parsed = tsv.parse_review_files(files, range_bytes=200_000).select("line_no", F.spark_partition_id().alias("task"))
+    found = parsed.agg(F.count("*"), F.max("line_no"), F.countDistinct("line_no"), F.countDistinct("task")).first()
+    assert found[:3] == (100_000, 199_999, 100_000) and found[3] >= 3
+
+
+def test_long_file_without_records_fails(spark):
+    files = spark.createDataFrame([("blank.tsv", bytearray(b"\n" * 100))], "path string, content binary")
+    with pytest.raises(Exception, match="no records"):
+        tsv.parse_review_files(files, range_bytes=10).count()
