@@ -1,8 +1,9 @@
 """Logistic regression on TF-IDF features: fitting, scoring and model summaries.
 
-Fitting uses MLlib's L-BFGS logistic regression with the objective
-``C * sum(log-loss) + 0.5 * ||w||^2`` (``regParam = 1 / (C * n)``, no
-standardisation, unpenalised intercept).  Scoring does not go through MLlib:
+Fitting minimises ``C * sum(log-loss) + 0.5 * ||w||^2`` with an unpenalised
+intercept: two classes in few passes with curvature (``logistic``), more
+classes with MLlib's L-BFGS (``regParam = 1 / (C * n)``, no standardisation).
+Scoring does not go through MLlib:
 each row's words are looked up and weighted inside the row, without a shuffle,
 so saved models score the same way on batches and streams.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import clean_text, confidence_band, tokenize, word_ngrams
-from reviewlens.operators import row_weights
+from reviewlens.operators import logistic, row_weights
 from reviewlens.operators.tfidf import Vocabulary, bounded_broadcast, row_entries
 
 COEFFICIENT_SCHEMA = "coef_row int, term_index int, coefficient double"
@@ -98,7 +99,7 @@ _sparse_vector = F.udf(_make_sparse_vector, VectorUDT(), useArrow=True)
 
 def training_vectors(docs: DataFrame, vocab: Vocabulary, key_col: str, terms_col: str, label_col: str) -> DataFrame:
     """One row per input row, copies included: (key, label, features) with L2-normalised TF-IDF vectors."""
-    weighted = docs.select(key_col, label_col, row_entries(F.col(terms_col), vocab).alias("_entries"))
+    weighted = docs.select(key_col, label_col, row_entries(F.col(terms_col), vocab, named=False).alias("_entries"))
     return weighted.select(
         key_col,
         label_col,
@@ -106,6 +107,40 @@ def training_vectors(docs: DataFrame, vocab: Vocabulary, key_col: str, terms_col
     )
 
 
+def _fit_two_classes(
+    docs: DataFrame, vocab: Vocabulary, terms_col: str, is_second: F.Column, parts: int, c: float, max_iter: int
+) -> tuple[list[list[float]], list[float], int]:
+    """Coefficient rows, intercepts and passes of a binary fit, for every row of ``docs``."""
+    weighted = docs.select(is_second.cast("double").alias("y"), row_entries(F.col(terms_col), vocab, named=False).alias("e"))
+    rows = weighted.select("y", "e.term_index", "e.tfidf").repartition(parts).persist()
+    order = vocab.table.orderBy(F.col("doc_freq").desc(), "term_index").limit(logistic.CURVED_WEIGHTS)
+    frequent = [r["term_index"] for r in order.select("term_index").collect()]
+    try:
+        weights, intercept, passes = logistic.fit_binary(rows, parts, vocab.size, frequent, c, max_iter)
+    finally:
+        rows.unpersist()
+    return [weights.tolist()], [intercept], passes
+
+
+def _fit_more_classes(
+    vectors: DataFrame, label: F.Column, n_classes: int, parts: int, c: float, n_rows: int, max_iter: int, tol: float
+) -> tuple[list[list[float]], list[float], int]:
+    """Coefficient rows, intercepts and iterations of a multinomial fit."""
+    train = vectors.withColumn("_y", label.cast("double")).repartition(parts).persist()
+    lr = LogisticRegression(
+        featuresCol="features", labelCol="_y", maxIter=max_iter, tol=tol,
+        regParam=1.0 / (c * n_rows), elasticNetParam=0.0, standardization=False,
+        fitIntercept=True, family="multinomial",
+    )
+    try:
+        fitted = lr.fit(train)
+    finally:
+        train.unpersist()
+    matrix = fitted.coefficientMatrix.toArray()
+    intercepts = [float(v) for v in fitted.interceptVector.toArray()]
+    return [matrix[k].tolist() for k in range(n_classes)], intercepts, int(fitted.summary.totalIterations)
+
+
 def train_logreg(
     docs: DataFrame,
     vocab: Vocabulary,
@@ -122,41 +157,28 @@ def train_logreg(
 
     Fails before fitting when only one class is present.  Classes map to
     0..k-1 in sorted order.  ``class_counts`` (rows per class), when already
-    known, saves a counting pass.
+    known, saves a counting pass.  ``max_iter`` bounds the passes over the rows;
+    ``tol`` is MLlib's tolerance for more than two classes.
     """
     spark = docs.sparkSession
     counts = class_counts or rows_per_class(docs, label_col)
     class_count_check(counts)
     classes = sorted(counts)
     n_rows = sum(counts.values())
-    vectors = training_vectors(docs, vocab, key_col, terms_col, label_col)
     index = F.array_position(F.array(*[F.lit(k) for k in classes]), F.col(label_col)) - 1
-    # Every L-BFGS pass runs one task per partition; size partitions by rows, not by the shuffle setting.
+    # Every pass runs one task per partition; size partitions by rows, not by the shuffle setting.
     parts = fit_partitions(n_rows, spark.sparkContext.defaultParallelism)
-    train = vectors.withColumn("_y", index.cast("double")).repartition(parts).persist()
-    family = "binomial" if len(classes) == 2 else "multinomial"
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="_y", maxIter=max_iter, tol=tol,
-        regParam=1.0 / (c * n_rows), elasticNetParam=0.0, standardization=False,
-        fitIntercept=True, family=family,
-    )
-    try:
-        fitted = lr.fit(train)
-    finally:
-        train.unpersist()
-    if family == "binomial":
-        rows = [fitted.coefficients.toArray().tolist()]
-        intercepts = [float(fitted.intercept)]
+    if len(classes) == 2:
+        rows, intercepts, iterations = _fit_two_classes(docs, vocab, terms_col, index, parts, c, max_iter)
     else:
-        matrix = fitted.coefficientMatrix.toArray()
-        rows = [matrix[k].tolist() for k in range(len(classes))]
-        intercepts = [float(v) for v in fitted.interceptVector.toArray()]
+        vectors = training_vectors(docs, vocab, key_col, terms_col, label_col)
+        rows, intercepts, iterations = _fit_more_classes(vectors, index, len(classes), parts, c, n_rows, max_iter, tol)
     coefficients = spark.createDataFrame(
         [(k, j, float(w)) for k, row in enumerate(rows) for j, w in enumerate(row)], COEFFICIENT_SCHEMA
     )
     names = class_names or [str(k) for k in classes]
     settings = {**vocab.settings, "c": float(c), "max_iter": int(max_iter), "n_train": int(n_rows),
-                "iterations": int(fitted.summary.totalIterations)}
+                "iterations": iterations}
     return SentimentModel(vocab, coefficients, intercepts, classes, names, settings)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ENTRY_SCHEMA = "array<struct<term_index:int,term:string,tfidf:double>>"
+CELL_SCHEMA = "array<struct<term_index:int,tfidf:double>>"
 
 
 def weigh(words: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,18 +43,19 @@ def margins(words: Column, terms: list[str], idf: list[float], coefficients: lis
     return F.arrow_udf(compute, "array<double>")(words)
 
 
-def entries(words: Column, terms: list[str], indexes: list[int], idf: list[float]) -> Column:
-    """The row's known terms with their column index and weight, in order of the given terms."""
+def entries(words: Column, terms: list[str], indexes: list[int], idf: list[float], named: bool = True) -> Column:
+    """The row's known terms (if `named`) with their column index and weight, in order of the given terms."""
     idf_values = np.array(idf, dtype=float)
 
     def compute(batch: pa.Array) -> pa.Array:
         known = pa.array(terms, pa.string())
         row, place, weight = weigh(batch, known, idf_values)
-        columns = [pa.array(indexes, pa.int32()).take(pa.array(place)), known.take(pa.array(place)), pa.array(weight)]
+        columns = [pa.array(indexes, pa.int32()).take(pa.array(place)), *([known.take(pa.array(place))] if named else []), pa.array(weight)]
         offsets = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, names=["term_index", "term", "tfidf"]))
+        names = ["term_index", "term", "tfidf"] if named else ["term_index", "tfidf"]
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, names=names))
 
-    return F.arrow_udf(compute, ENTRY_SCHEMA)(words)
+    return F.arrow_udf(compute, ENTRY_SCHEMA if named else CELL_SCHEMA)(words)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

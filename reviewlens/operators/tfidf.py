@@ -164,10 +164,10 @@ def feature_names(vocab: Vocabulary) -> DataFrame:
     return vocab.table.select(pos.cast("int").alias("position"), "term")
 
 
-def row_entries(words: F.Column, vocab: Vocabulary) -> F.Column:
-    """Array of (term_index, term, tfidf) with the L2-normalised (1 + ln tf) * idf weights of a row."""
+def row_entries(words: F.Column, vocab: Vocabulary, named: bool = True) -> F.Column:
+    """Array of (term_index, term if ``named``, tfidf) with the L2-normalised (1 + ln tf) * idf weights of a row."""
     terms = vocab.table.select("term_index", "term", "idf").orderBy("term_index").collect()
-    return row_weights.entries(words, [r["term"] for r in terms], [r["term_index"] for r in terms], [r["idf"] for r in terms])
+    return row_weights.entries(words, [r["term"] for r in terms], [r["term_index"] for r in terms], [r["idf"] for r in terms], named)
 
 
 def tfidf_long(

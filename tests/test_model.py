@@ -96,6 +96,7 @@ def test_fit_matches_newton_on_reviews(spark, sf001):
     assert np.all((err <= 1e-5) | (err <= 1e-3 * np.abs(beta[:-1])))
     b_err = abs(model.intercepts[0] - beta[-1])
     assert b_err <= 1e-5 or b_err <= 1e-3 * abs(beta[-1])
+    assert model.settings["iterations"] <= 15
 
 
 def test_multiclass_probabilities_sum_to_one(spark):
