@@ -1,12 +1,11 @@
 """Seeded train/test splits of labelled rows.
 
 The exact split gives every class the sizes a stratified shuffle split would
-(largest-remainder quotas) without a global ranking: rows are spread over
-hash buckets, bucket sizes are counted, and only the one bucket per class
-that straddles the quota is ranked.  Every other row learns its side from a
-small broadcast table of bucket offsets.  Within the boundary bucket, ids are
-ranked with their copy counts, so a large group of identical copies never
-lands in one task.
+(largest-remainder quotas) without ranking or moving rows: test rows are those
+whose hashed id is below their class's cut.  The cut is found digit by digit:
+a histogram of the hashes' leading digits shows which of them holds the cut,
+the next histogram looks at that part alone, and so on.  Only the copies of the
+one id at the cut are divided between the sides.
 """
 
 from __future__ import annotations
@@ -18,11 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.copies import expand_copies
-from reviewlens.operators.tfidf import bounded_broadcast
 
-# Rows per hash bucket the exact split aims for; the one boundary bucket of a
-# class is ranked in a single task, so this bounds that task's size.
-TARGET_BUCKET_ROWS = 500_000
+# Bits of a histogram's digit, and of the hashes that rows are ordered by.
+DIGIT_BITS, HASH_BITS = 15, 60
 MAX_CLASSES = 10_000
 
 
@@ -70,16 +67,46 @@ def _order_key(seed: int, id_col: str) -> F.Column:
     return F.xxhash64(F.lit(seed), F.col(id_col))
 
 
+def _class_cuts(hashed: DataFrame, quotas: dict[int, int], first: DataFrame) -> dict[int, tuple[int, int]]:
+    """Per class: the hash up to which rows are test rows, and how many rows of that hash itself are.
+
+    ``first`` is the histogram (label, digit, n) of the leading digits.
+    """
+    spark, prefixes = hashed.sparkSession, {}
+    done = {label: (0, 0) for label, n in quotas.items() if n == 0}
+    histogram, left = first, {label: n for label, n in quotas.items() if n > 0}
+    for shift in range(HASH_BITS - DIGIT_BITS, -1, -DIGIT_BITS):
+        wanted = F.broadcast(spark.createDataFrame(list(left.items()), "_label long, _wanted long"))
+        before = F.sum("n").over(Window.partitionBy("_label").orderBy("digit")) - F.col("n")
+        straddling = histogram.withColumn("before", before).join(wanted, "_label").where("before < _wanted and before + n >= _wanted")
+        left = {}
+        for r in straddling.collect():  # one row per class
+            prefix = prefixes.get(r["_label"], 0) << DIGIT_BITS | r["digit"]
+            rest = r["_wanted"] - r["before"]
+            if rest == r["n"]:  # the cut lies between two digits
+                done[r["_label"]] = (prefix + 1) << shift, 0
+            elif shift == 0:
+                done[r["_label"]] = prefix, rest
+            else:
+                left[r["_label"]], prefixes[r["_label"]] = rest, prefix
+        if not left:
+            break
+        inside = F.broadcast(spark.createDataFrame([(k, prefixes[k]) for k in left], "_label long, _prefix long"))
+        here = hashed.join(inside, "_label").where(F.shiftright("_h", shift) == F.col("_prefix"))
+        digit = F.shiftright("_h", shift - DIGIT_BITS).bitwiseAND((1 << DIGIT_BITS) - 1)
+        histogram = here.groupBy("_label", digit.alias("digit")).agg(F.count(F.lit(1)).alias("n"))
+    return done
+
+
 def stratified_split(
     df: DataFrame,
     label_col: str = "sentiment",
     id_col: str = "id",
     test_size: float = 0.2,
     seed: int = 42,
-    target_bucket_rows: int = TARGET_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``split`` ('train'/'test') so that per-class sizes equal the stratified quotas."""
-    return stratified_split_with_quotas(df, label_col, id_col, test_size, seed, target_bucket_rows)[0]
+    return stratified_split_with_quotas(df, label_col, id_col, test_size, seed)[0]
 
 
 def stratified_split_with_quotas(
@@ -88,82 +115,55 @@ def stratified_split_with_quotas(
     id_col: str = "id",
     test_size: float = 0.2,
     seed: int = 42,
-    target_bucket_rows: int = TARGET_BUCKET_ROWS,
 ) -> tuple[DataFrame, list[SplitQuota]]:
     """The split and the per-class quotas it meets (known before any row is placed).
 
     Membership depends only on the seed and each row's id and label, never on
     row order or partitioning.  Rows sharing an id are identical copies; each
-    copy is counted and placed separately.  Runs two small jobs to count
-    classes and buckets; persist ``df`` first when it is expensive to rebuild.
+    copy is counted and placed separately.  Reads labels and ids once or twice
+    before any row is placed; persist ``df`` first when it is expensive to rebuild.
     """
     spark = df.sparkSession
-    counts_rows = (
-        df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).limit(MAX_CLASSES + 1).collect()
-    )
-    if len(counts_rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes; this is not a class label")
-    if any(r[label_col] is None for r in counts_rows):
-        raise ValueError(f"null values in label column {label_col!r}")
-    class_counts = {int(r[label_col]): int(r["n"]) for r in counts_rows}
-    quotas = split_quotas(class_counts, test_size)
-    total = sum(class_counts.values())
-    n_buckets = max(1, math.ceil(total / target_bucket_rows))
-
-    keyed = df.withColumn("_h", _order_key(seed, id_col)).withColumn(
-        "_bucket", F.pmod(F.col("_h"), F.lit(n_buckets)).cast("int")
-    )
-    quota_df = spark.createDataFrame(
-        [(q.label, q.test) for q in quotas], f"{label_col} int, _quota long"
-    )
-    bucket_sizes = keyed.groupBy(label_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(label_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        bucket_sizes.withColumn("_before", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-        .join(F.broadcast(quota_df), label_col)
-        .select(
-            label_col,
-            "_bucket",
-            F.when(F.col("_before") + F.col("_n") <= F.col("_quota"), "test")
-            .when(F.col("_before") >= F.col("_quota"), "train")
-            .otherwise("boundary")
-            .alias("_status"),
-            (F.col("_quota") - F.col("_before")).alias("_remaining"),
-        )
-    )
-    # One row per class and bucket; beyond the broadcast limit the rows are shuffled by bucket instead.
-    tagged = keyed.join(bounded_broadcast(offsets, n_buckets * len(class_counts)), [label_col, "_bucket"])
-    helper = ["_h", "_bucket", "_status", "_remaining"]
-    direct = tagged.filter(F.col("_status") != "boundary").withColumn("split", F.col("_status")).drop(*helper)
-    return direct.unionByName(_split_boundary(tagged, df.columns, label_col, id_col)), quotas
-
-
-def _split_boundary(tagged: DataFrame, columns: list[str], label_col: str, id_col: str) -> DataFrame:
-    """Rows of each class's boundary bucket: the first ``_remaining`` in (hash, id) order go to test.
-
-    Copies of an id are identical, so the bucket is ranked by distinct id with
-    a copy count (the partial aggregation collapses even a very large group of
-    copies), each id learns how many of its copies are test rows, and the
-    copies are then expanded again.  The window sees at most one bucket's
-    distinct ids per class.
+    key = F.shiftrightunsigned(_order_key(seed, id_col), 64 - HASH_BITS)
+    hashed = df.select(F.col(label_col).cast("long").alias("_label"), key.alias("_h"))
+    digit = F.shiftright("_h", HASH_BITS - DIGIT_BITS)
+    first = hashed.groupBy("_label", digit.alias("digit")).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        counts_rows = first.groupBy("_label").agg(F.sum("n").alias("n")).limit(MAX_CLASSES + 1).collect()
+        if len(counts_rows) > MAX_CLASSES:
+            raise ValueError(f"more than {MAX_CLASSES} classes; this is not a class label")
+        if any(r["_label"] is None for r in counts_rows):
+            raise ValueError(f"null values in label column {label_col!r}")
+        quotas = split_quotas({int(r["_label"]): int(r["n"]) for r in counts_rows}, test_size)
+        cuts = _class_cuts(hashed, {q.label: q.test for q in quotas}, first)
+    finally:
+        first.unpersist()
+
+    table = spark.createDataFrame([(k, *cut) for k, cut in cuts.items()], "_label long, _cut long, _remaining long")
+    placed = df.withColumn("_h", key).join(F.broadcast(table), F.col(label_col) == F.col("_label"))
+    helper = ["_h", "_label", "_cut", "_remaining"]
+    at_cut = (F.col("_h") == F.col("_cut")) & (F.col("_remaining") > 0)
+    split = F.when(F.col("_h") < F.col("_cut"), "test").otherwise("train")
+    direct = placed.filter(~at_cut).withColumn("split", split).drop(*helper)
+    return direct.unionByName(_split_copies(placed.filter(at_cut), df.columns, label_col, id_col)), quotas
+
+
+def _split_copies(edge: DataFrame, columns: list[str], label_col: str, id_col: str) -> DataFrame:
+    """Divide the rows of each class's hash at the cut: the first ``_remaining`` go to test.
+
+    They are copies of one id (or, rarely, of a few with the same hash), so they
+    are counted and expanded again, and even a very large group of copies never
+    lands in one task.
     """
     payload = [c for c in columns if c not in (label_col, id_col)]
-    edge = tagged.filter(F.col("_status") == "boundary")
-    per_id = edge.groupBy(label_col, "_h", id_col, "_remaining").agg(
+    per_id = edge.groupBy(label_col, id_col, "_remaining").agg(
         F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in payload]
     )
-    before = Window.partitionBy(label_col).orderBy("_h", id_col).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(label_col).orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
     per_id = per_id.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    per_id = per_id.withColumn(
-        "_test", F.greatest(F.lit(0), F.least(F.col("_n"), F.col("_remaining") - F.col("_before")))
-    ).withColumn("_train", F.col("_n") - F.col("_test"))
-    keep = [*columns]
-    test = expand_copies(per_id.filter(F.col("_test") > 0).select(*keep, "_test"), "_test")
-    train = expand_copies(per_id.filter(F.col("_train") > 0).select(*keep, "_train"), "_train")
-    return (
-        test.drop("_test").withColumn("split", F.lit("test"))
-        .unionByName(train.drop("_train").withColumn("split", F.lit("train")))
-    )
+    test = F.greatest(F.lit(0), F.least(F.col("_n"), F.col("_remaining") - F.col("_before")))
+    sides = F.array(*[F.struct(F.lit(s).alias("split"), n.alias("_copies")) for s, n in (("test", test), ("train", F.col("_n") - test))])
+    return expand_copies(per_id.select(*columns, F.inline(sides)), "_copies").drop("_copies")
 
 
 def approx_stratified_split(

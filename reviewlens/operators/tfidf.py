@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import with_term_counts
@@ -26,6 +26,8 @@ from reviewlens.operators import row_weights
 BROADCAST_ROW_LIMIT = 2_000_000
 
 VOCABULARY_SCHEMA = "term_index int, term string, doc_freq bigint, term_freq bigint, idf double"
+# Hashes that occurrences are first counted by when terms are too many to count each.
+TERM_HASHES = 1 << 20
 # Above this many terms, ordering the vocabulary is spread over range partitions.
 SINGLE_TASK_ROWS = 1_000_000
 
@@ -57,7 +59,10 @@ def term_statistics(docs: DataFrame, terms_col: str = "tokens") -> DataFrame:
     Partial aggregation on each task collapses frequent terms before the
     shuffle, so a term found in every document is not a hot key.
     """
-    pairs = _counted_terms(docs, terms_col)
+    return _term_totals(_counted_terms(docs, terms_col))
+
+
+def _term_totals(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("term").agg(
         F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").cast("bigint").alias("term_freq")
     )
@@ -74,6 +79,38 @@ def _counted_terms(docs: DataFrame, terms_col: str) -> DataFrame:
     return counted.select(F.inline_outer("_tc")).filter(F.col("term").isNotNull())
 
 
+def most_frequent_terms(
+    docs: DataFrame, terms_col: str, low: float, high: float, n_terms: int, hashes: int = TERM_HASHES
+) -> list[Row]:
+    """The ``n_terms`` terms with the most occurrences, of those found in ``low`` to ``high`` rows; ties by term.
+
+    A first pass counts occurrences by a hash of the term, so a hash's total
+    bounds the count of each of its terms.  Then only terms of the largest
+    totals are counted and shuffled.  Once enough of them occur at least as often
+    as the smallest of these totals, no other term can be among the result;
+    otherwise more totals are taken in.
+    """
+
+    def hash_of(term: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(term), F.lit(hashes)).cast("int")
+
+    totals = docs.select(F.explode(F.transform(terms_col, hash_of)).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("total")).persist()
+    taken, found = 2 * n_terms, totals.count()
+    try:
+        while True:
+            least = totals.orderBy(F.col("total").desc()).limit(taken).agg(F.min("total")).first()[0]
+            # At most one row per hash, so the broadcast is bounded.
+            large = F.broadcast(totals.where(F.col("total") >= least).select("hash"))
+            counted = _counted_terms(docs, terms_col).withColumn("hash", hash_of(F.col("term"))).join(large, "hash", "left_semi")
+            stats = _term_totals(counted).filter((F.col("doc_freq") >= low) & (F.col("doc_freq") <= high))
+            rows = stats.orderBy(F.col("term_freq").desc(), F.col("term").asc()).limit(n_terms).collect()
+            if taken >= found or len(rows) == n_terms and rows[-1]["term_freq"] >= least:
+                return rows
+            taken *= 8
+    finally:
+        totals.unpersist()
+
+
 def _df_bound(value: float | int, n_docs: int) -> float:
     return float(value) if isinstance(value, int) and not isinstance(value, bool) else float(value) * n_docs
 
@@ -85,11 +122,14 @@ def fit_vocabulary(
     max_df: float | int = 0.95,
     max_features: int | None = 5000,
     n_docs: int | None = None,
+    many_terms: bool = False,
 ) -> Vocabulary:
     """Prune terms by document frequency, keep the most frequent, index them alphabetically.
 
     An int bound is a row count, a float a share of N.  Of the surviving terms
     the ``max_features`` with the highest total count are kept, ties by term.
+    ``many_terms`` saves shuffling most terms, at the price of another pass: for
+    n-grams, of which there are far more than words.
     Fails when ``max_df`` is below ``min_df`` or when nothing is kept.
     """
     spark = docs.sparkSession
@@ -97,12 +137,13 @@ def fit_vocabulary(
     low, high = _df_bound(min_df, n), _df_bound(max_df, n)
     if high < low:
         raise ValueError("max_df corresponds to fewer documents than min_df")
-    stats = term_statistics(docs, terms_col)
-    kept = stats.filter((F.col("doc_freq") >= low) & (F.col("doc_freq") <= high))
+    kept = term_statistics(docs, terms_col).filter((F.col("doc_freq") >= low) & (F.col("doc_freq") <= high))
     if max_features is not None:
-        kept = kept.orderBy(F.col("term_freq").desc(), F.col("term").asc()).limit(max_features)
         # At most max_features rows reach the driver; they come back as a small local table.
-        rows = kept.collect()
+        if many_terms:
+            rows = most_frequent_terms(docs, terms_col, low, high, max_features)
+        else:
+            rows = kept.orderBy(F.col("term_freq").desc(), F.col("term").asc()).limit(max_features).collect()
         if not rows:
             raise ValueError("after pruning, no terms remain; try a lower min_df or a higher max_df")
         rows = sorted(rows, key=lambda r: r["term"])

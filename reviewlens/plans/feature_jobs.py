@@ -23,12 +23,14 @@ def fitted(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, tfidf.Vocab
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, vocab = fitted(spark, tables_dir)
+    docs, vocab = fitted(spark, tables_dir)
+    docs.unpersist()
     return vocab.table.select("term_index", "term", "doc_freq", "term_freq")
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, vocab = fitted(spark, tables_dir)
+    docs, vocab = fitted(spark, tables_dir)
+    docs.unpersist()
     return vocab.table.select("term_index", "term", "doc_freq", "idf")
 
 
@@ -51,7 +53,8 @@ def fit_vocabulary_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = cleaned_binary_reviews(spark, tables_dir)
     grams = word_ngrams(tokenize("cleaned_text", ascii_input=True), 1, 2)
     docs = reviews.select("id", grams.alias("terms")).persist()
-    vocab = tfidf.fit_vocabulary(docs, "terms")
+    vocab = tfidf.fit_vocabulary(docs, "terms", many_terms=True)
+    docs.unpersist()
     return vocab.table.select(
         "term_index", "term", "doc_freq", "term_freq", (F.size(F.split("term", " "))).cast("int").alias("n")
     )

@@ -37,17 +37,19 @@ def rows(spark, n_pos, n_neg, copies=()):
     return spark.createDataFrame(data, "id long, sentiment int")
 
 
-def test_exact_split_sizes_and_determinism(spark):
+def test_exact_split_sizes_and_determinism(spark, monkeypatch):
     df = rows(spark, 299, 51, copies=range(0, 40))
     counts = {1: 339, 0: 51}
     quotas = {q.label: q for q in S.split_quotas(counts, 0.2)}
-    # Small buckets force the boundary-bucket path with several buckets per class.
-    out = S.stratified_split(df, target_bucket_rows=25)
+    # Short digits take several histograms to find the cut.
+    monkeypatch.setattr(S, "DIGIT_BITS", 4)
+    out = S.stratified_split(df)
     got = {(r["sentiment"], r["split"]): r["n"] for r in out.groupBy("sentiment", "split").agg(F.count("*").alias("n")).collect()}
     for label, q in quotas.items():
         assert got[(label, "test")] == q.test and got[(label, "train")] == q.train
     assert out.count() == df.count()
-    again = S.stratified_split(df.repartition(7), target_bucket_rows=25)
+    monkeypatch.undo()
+    again = S.stratified_split(df.repartition(7))
     a = sorted((r["id"], r["split"]) for r in out.collect())
     b = sorted((r["id"], r["split"]) for r in again.collect())
     assert a == b
@@ -67,13 +69,14 @@ def test_approx_split_bounds(spark):
     assert sorted(r[0] for r in out.select("id").collect()) == sorted(r[0] for r in df.select("id").collect())
 
 
-def test_exact_split_with_a_large_copy_group(spark):
+def test_exact_split_with_a_large_copy_group(spark, monkeypatch):
     # One made-up review id repeated 60 times among 40 single reviews per class.
     data = [(i, 1) for i in range(40)] + [(1000 + i, 0) for i in range(40)] + [(7, 1)] * 60
     df = spark.createDataFrame(data, "id long, sentiment int")
     quotas = {q.label: q for q in S.split_quotas({1: 100, 0: 40}, 0.2)}
-    for target in (1_000_000, 10):
-        out = S.stratified_split(df, target_bucket_rows=target)
+    for bits in (15, 5):
+        monkeypatch.setattr(S, "DIGIT_BITS", bits)
+        out = S.stratified_split(df)
         got = {(r["sentiment"], r["split"]): r["n"]
                for r in out.groupBy("sentiment", "split").agg(F.count("*").alias("n")).collect()}
         for label, q in quotas.items():
@@ -91,3 +94,14 @@ def test_approx_split_divides_the_copies_of_one_id(spark):
     out = S.approx_stratified_split(df)
     test = out.filter("sentiment = 1 and split = 'test'").count()
     assert out.count() == df.count() and abs(test - 0.2 * 3001) <= 3 * math.sqrt(0.16 * 3001) + 1
+
+
+def test_a_class_without_test_rows_and_a_cut_among_copies(spark):
+    # Made-up rows: class -1 is too small for a test row, and class 0 has one id only.
+    data = [(i, 1, f"t{i}") for i in range(29)] + [(100, 0, "same")] * 5 + [(200 + i, -1, "x") for i in range(2)]
+    out = S.stratified_split(spark.createDataFrame(data, "id long, sentiment int, text string"))
+    quotas = {q.label: q.test for q in S.split_quotas({1: 29, 0: 5, -1: 2}, 0.2)}
+    test = {r["sentiment"]: r["count"] for r in out.where("split = 'test'").groupBy("sentiment").count().collect()}
+    assert {label: test.get(label, 0) for label in quotas} == quotas and 0 in quotas.values()
+    assert sorted(tuple(r) for r in out.select("id", "sentiment", "text").collect()) == sorted(data)
+

@@ -96,3 +96,30 @@ def test_feature_names_of_a_large_vocabulary_use_range_partitions(spark, monkeyp
     table = spark.createDataFrame([(0, "b", 1, 1, 1.0), (1, "a", 1, 1, 1.0), (2, "c", 1, 1, 1.0)], tfidf.VOCABULARY_SCHEMA)
     names = tfidf.feature_names(tfidf.vocabulary_from_table(table)).orderBy("position").collect()
     assert [(r["position"], r["term"]) for r in names] == [(0, "a"), (1, "b"), (2, "c")]
+
+
+def test_most_frequent_terms_equal_a_full_count(spark):
+    from reviewlens.operators import tfidf
+
+    # Made-up documents whose terms get rarer and rarer, most of them found once.
+    docs = [[f"t{i}" for i in range(1, 400) if row % i == 0] + [f"only{row}"] * 3 for row in range(300)]
+    table = spark.createDataFrame([(d,) for d in docs] + [(None,), ([],)], "terms array<string>")
+    full = tfidf.fit_vocabulary(table, "terms", max_features=40).table.collect()
+    assert tfidf.fit_vocabulary(table, "terms", max_features=40, many_terms=True).table.collect() == full
+    for hashes in (7, 1 << 20):
+        for n_terms in (1, 40, 5000):
+            rows = tfidf.most_frequent_terms(table, "terms", 2, 250, n_terms, hashes)
+            stats = tfidf.term_statistics(table, "terms").where("doc_freq between 2 and 250").collect()
+            assert rows == sorted(stats, key=lambda r: (-r["term_freq"], r["term"]))[:n_terms]
+
+
+def test_word_pair_vocabulary_of_two_reviews(spark, scratch_dir):
+    from reviewlens.plans import feature_jobs
+
+    # Made-up landed rows; words and pairs found in fewer than two reviews are left out.
+    names = "review_id long, label_raw string, product_code string, reviewer_code string, review_date string, review_text string"
+    texts = ["Great tea pot", "great tea, weak lid", "cold", "GREAT<br> tea"]
+    rows = [(i, "1" if i % 2 else "-1", None, None, None, t) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, names).write.parquet(f"{scratch_dir}/review_rows.parquet")
+    found = feature_jobs.fit_vocabulary_ngrams(spark, scratch_dir).orderBy("term_index").collect()
+    assert [tuple(r) for r in found] == [(0, "great", 3, 3, 1), (1, "great tea", 3, 3, 2), (2, "tea", 3, 3, 1)]
