@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.batches import append_columns
-from reviewlens.session import ensure_checkpoint_dir
 
 ORDER = 4
 CHAR_BITS = 16
 DISCOUNT = 0.75
-MAX_SEQUENCES = 2_000_000  # per language
+MAX_TEXT_BYTES = 512 << 20  # of labelled text per language
 TABLE_CELLS = 1 << 24
 UNKNOWN = "und"
 EVIDENCE_CHARS = 50  # characters after which more text no longer sharpens the score
@@ -42,7 +41,11 @@ def char_sequences(texts: list[str | None], letters: np.ndarray) -> tuple[np.nda
     codes = np.frombuffer("   ".join(["", *small]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     lengths = np.array([len(t) + ORDER - 1 for t in small], dtype=np.int64)
     bounds = np.concatenate([[0], np.cumsum(lengths)])
-    chars = np.where(codes < len(letters), letters[np.minimum(codes, len(letters) - 1)], np.uint64(0xFFFF))
+    chars = letters[np.minimum(codes, len(letters) - 1)]
+    beyond = np.flatnonzero(codes >= len(letters))
+    if len(beyond):
+        found, where = np.unique(codes[beyond], return_inverse=True)
+        chars[beyond] = np.array([0xFFFF if chr(c).isalpha() else 0 for c in found], dtype=np.uint64)[where]
     before = np.zeros(len(chars), dtype=bool)
     before[1:] = chars[:-1] > 0
     counted = (chars > 0) | before
@@ -139,27 +142,26 @@ class LanguageModel:
     spread: np.ndarray
 
 
-def bounded_counts(labelled: DataFrame, max_sequences: int) -> DataFrame:
-    """Sequence counts with at most `max_sequences` per language, the most frequent first."""
-    ensure_checkpoint_dir(labelled.sparkSession)
-    counts = sequence_counts(labelled).checkpoint()
-    large = [r["lang"] for r in counts.groupBy("lang").count().where(F.col("count") > max_sequences).collect()]
-    kept = counts.where(~F.col("lang").isin(large)) if large else counts
-    for name in large:
-        kept = kept.unionByName(counts.where(F.col("lang") == name).orderBy(F.desc("n"), "key").limit(max_sequences))
-    return kept
+def bounded_texts(labelled: DataFrame, max_text_bytes: int) -> DataFrame:
+    """The rows, with those of every language that has more text than this thinned out to about this much."""
+    sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") > max_text_bytes)
+    wanted = F.lit(1.0)
+    for row in sizes.collect():
+        wanted = F.when(F.col("lang") == row["lang"], max_text_bytes / row["size"]).otherwise(wanted)
+    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < wanted * (1 << 30))
 
 
-def fit_languages(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES, table_cells: int = TABLE_CELLS) -> LanguageModel:
+def fit_languages(labelled: DataFrame, max_text_bytes: int = MAX_TEXT_BYTES, table_cells: int = TABLE_CELLS) -> LanguageModel:
     """Fit one model per value of `lang` from the whole texts of rows that have both.
 
-    Each language keeps up to `max_sequences` sequences of its own, the most frequent first, so none
-    takes another's place; memory grows with the number of languages. `table_cells` bounds the table
+    A language with more than `max_text_bytes` of text is learnt from a sample of about that size,
+    drawn by a hash of the text; every sequence of the rows in it counts. Memory grows with the
+    number of languages. `table_cells` bounds the table
     of ready log probabilities; those of other sequences are computed when a text has them, with the
     same result. Without any labelled text there is nothing to choose from, and every text gets the
     unknown language.
     """
-    counts = bounded_counts(labelled, max_sequences).toPandas()
+    counts = sequence_counts(bounded_texts(labelled, max_text_bytes)).toPandas()
     names = sorted(counts["lang"].unique())
     keys = counts["key"].to_numpy(np.int64).view(np.uint64)
     sizes = counts["n"].to_numpy(np.int64)

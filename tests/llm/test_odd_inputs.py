@@ -117,3 +117,19 @@ def test_every_operator_takes_empty_tables_nulls_and_clashing_columns(spark, ope
         assert len({c.lower() for c in found.columns}) == len(found.columns), name
         assert len(found.collect()) == len(rows), name
         assert operator(table.limit(0)).count() == 0, name
+
+
+def test_pipeline_stages_keep_columns_named_like_their_results(spark, sf001):
+    extra = {
+        "lang_pred": F.lit("mine"), "lang_accepted": F.lit(False), "N_words": F.lit(-1), "item_ids": F.array(F.lit("x")), "__row": F.col("doc_id") + 1,
+        "kept": F.lit(None).cast("int"), "fingerprint": F.lit("f"), "a.b": F.lit(2), "facts": F.create_map(F.lit("k"), F.col("doc_id")),
+    }
+    plain = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 150")
+    docs = plain.select("*", *[c.alias(name) for name, c in extra.items()])
+    expected = {r["doc_id"]: r for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf001)
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert rows and all(r == expected[r["doc_id"]] for r in rows), name
+        assert {r["doc_id"] for r in rows} == {r["doc_id"] for r in stage(spark, plain, sf001).select("doc_id").collect()}, name

@@ -93,10 +93,10 @@ def test_a_large_language_leaves_small_ones_their_sequences(spark):
     large = ["".join(chr(rng.randint(0x4E00, 0x4FFF)) for _ in range(400)) * 3 for _ in range(10)]
     small = documents(spark, ["guten tag und auf wiedersehen"], lang="de")
     docs = documents(spark, large, lang="zh").unionByName(small)
-    model = language.fit_languages(docs, max_sequences=500)
-    assert model.names == ["de", "zh"] and len(model.models[1].keys[-1]) == 500
+    model = language.fit_languages(docs, max_text_bytes=15_000)
+    assert model.names == ["de", "zh"] and 0 < len(model.models[1].keys[-1]) < len(language.fit_languages(docs).models[1].keys[-1])
     assert model.models[0].keys[-1].tolist() == language.fit_languages(small).models[0].keys[-1].tolist()
-    small_table = language.fit_languages(docs, max_sequences=500, table_cells=8)
+    small_table = language.fit_languages(docs, max_text_bytes=15_000, table_cells=8)
     assert len(small_table.keys) == 4
     found = [language.identify_language(docs, m).drop("Fingerprint").collect() for m in (model, small_table)]
     for one, other in zip(*found):
