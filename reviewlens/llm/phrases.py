@@ -33,6 +33,7 @@ SHARD_WORDS = 1_000_000
 #: The filters sent to every task have a bit for each: 64 MB at most.
 LEAST_RANGE_BITS, MOST_RANGE_BITS, TEXT_BYTES_PER_HASH = 16, 29, 128
 HELD_HASHES = 4_000_000
+HELD_PHRASES = 1_000_000
 #: Hashes are sent in parts of this range, as two-byte numbers.
 PART_RANGE = 1 << 16
 BROADCAST_LANGUAGES = 100_000
@@ -267,14 +268,33 @@ def frequent_hashes(docs: DataFrame, least_count: int, bits: int, lengths: Seque
     return held
 
 
-def shard_phrases(words: Words, longest: int, filters: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
-    """(language places, phrases, counts) of a shard's phrases that pass the filters, one length at a time."""
+@dataclass
+class Counted:
+    """Distinct phrases with their keys, places in the list of languages, and counts."""
+
+    keys: np.ndarray
+    langs: np.ndarray
+    phrases: pa.Array
+    counts: np.ndarray
+
+
+def added_up(parts: list[Counted]) -> Counted:
+    keys, langs, counts = (np.concatenate([getattr(p, name) for p in parts]) for name in ("keys", "langs", "counts"))
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), dtype=bool), np.diff(keys[order]) != 0]))
+    chosen = order[first]
+    phrases = pa.concat_arrays([p.phrases for p in parts]).take(pa.array(chosen))
+    return Counted(keys[chosen], langs[chosen], phrases, np.add.reduceat(counts[order], first) if len(first) else counts)
+
+
+def shard_phrases(words: Words, longest: int, filters: dict[int, np.ndarray]) -> Iterator[Counted]:
+    """A shard's phrases that pass the filters, one length at a time."""
     (at, keys), *pairs = phrase_places(words, min(2, longest), filters)
     if not len(at):
         return
     keys, first, ids = np.unique(keys, return_index=True, return_inverse=True)
     strings, langs = word_strings(words, at[first]), words.langs[at[first]]
-    yield langs, strings, np.bincount(ids)
+    yield Counted(keys, langs, strings, np.bincount(ids))
     if longest > 1:
         linked = np.zeros(len(words), dtype=bool)
         linked[pairs[0][0]] = True
@@ -283,38 +303,50 @@ def shard_phrases(words: Words, longest: int, filters: dict[int, np.ndarray]) ->
         phrases = index.single_words()
         for length in range(2, longest + 1):
             phrases = index.extensions(phrases, left=length % 2 == 0)
+            found = functools.reduce(longer_keys, [keys[c] for c in phrases.words.T - 1])
+            passed = may_hold(filters[length], found)
+            phrases = phrases.where(passed)
             columns = phrases.words.T - 1
-            phrases = phrases.where(may_hold(filters[length], functools.reduce(longer_keys, [keys[c] for c in columns])))
-            columns = phrases.words.T - 1
-            yield langs[columns[0]], pa.compute.binary_join_element_wise(*[strings.take(pa.array(c)) for c in columns], " "), phrases.sizes
+            text = pa.compute.binary_join_element_wise(*[strings.take(pa.array(c)) for c in columns], " ")
+            yield Counted(found[passed], langs[columns[0]], text, phrases.sizes)
 
 
 def count_phrases(docs: DataFrame, longest: int, filters: dict[int, np.ndarray], shard_words: int) -> DataFrame:
-    """(lang, phrase, n) per shard and phrase, and each language's number of words with a null phrase."""
-
-    def emit(parts: list[Words], known: list[str]) -> Iterator[pa.RecordBatch]:
-        words = joined_words(parts)
-        totals = np.bincount(words.langs, minlength=len(known))
-        yield pa.record_batch([pa.array(known), pa.nulls(len(known), pa.string()), pa.array(totals)], names)
-        for langs, phrases, counts in shard_phrases(words, longest, filters):
-            whole = pa.record_batch([pa.array(known).take(pa.array(langs)), phrases, pa.array(counts)], names)
-            for start in range(0, len(langs), 100_000):
-                yield whole.slice(start, 100_000)
-
+    """(lang, phrase, n) per task and phrase, and each language's number of words with a null phrase."""
     names = ["lang", "phrase", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, known, held = [], [], 0
+        parts: list[Words] = []
+        known: list[str] = []
+        counted: list[Counted] = []
+
+        def index_shard() -> None:
+            words = joined_words(parts)
+            totals = np.bincount(words.langs, minlength=len(known))
+            nothing = np.arange(len(known))  # no phrase's key, since they are spread over all 64-bit numbers
+            counted.append(Counted(nothing.astype(np.uint64), nothing, pa.nulls(len(known), pa.string()), totals))
+            counted.extend(shard_phrases(words, longest, filters))
+            counted[:] = [added_up(counted)]
+            parts.clear()
+
+        def emit() -> Iterator[pa.RecordBatch]:
+            for total in counted:
+                whole = pa.record_batch([pa.array(known, pa.string()).take(pa.array(total.langs)), total.phrases, pa.array(total.counts)], names)
+                for start in range(0, len(total.keys), 100_000):
+                    yield whole.slice(start, 100_000)
+            counted.clear()
+
         for batch in batches:
             for rows in row_runs(batch):
                 for words in read_words(rows.column(0), rows.column(1), known):
                     parts.append(words)
-                    held += len(words)
-                    if held >= shard_words:
-                        yield from emit(parts, known)
-                        parts, held = [], 0
+                    if sum(map(len, parts)) >= shard_words:
+                        index_shard()
+                        if len(counted[0].keys) >= HELD_PHRASES:
+                            yield from emit()
         if parts:
-            yield from emit(parts, known)
+            index_shard()
+        yield from emit()
 
     return docs.mapInArrow(run, "lang string, phrase string, n long")
 
@@ -376,8 +408,8 @@ def top_phrases(docs: DataFrame, top: int = 2000, least_count: int = 100, longes
     Returns lang, rank, phrase, a (its count), l and r (counts of its parts), n (words of the
     language) and score. Phrases lie within a piece of text between punctuation marks or line ends,
     ignoring the case of A-Z. Equal scores go by count, then by phrase. Null texts are empty, a null
-    language is `und`, repeated rows count each time, and an empty table gives no rows. Words are told
-    apart by 64-bit hashes within a shard and by their letters across shards.
+    language is `und`, repeated rows count each time, and an empty table gives no rows. Phrases are told
+    apart by 64-bit hashes within a task and by their letters across tasks.
     """
     frequencies = phrase_frequencies(docs, least_count, longest, shard_words)
     scored = phrase_scores(frequencies).join(absorbed_phrases(frequencies, absorbed_percent), ["lang", "phrase"], "left_anti")
