@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +25,16 @@ def score_landed_reviews(rows: DataFrame, model: M.SentimentModel, carry: list[s
 
 
 def score_reviews_batch(spark: SparkSession, tables_dir: str, out_folder: str | None = None) -> DataFrame:
-    """Score all landed reviews and replace the scored-review table (a new committed version)."""
+    """Score all landed reviews, replace the scored-review table (a new committed version) and return it.
+
+    Every folder of tables has a scored-review table of its own.  The rows
+    returned are this run's, even if another run commits a version meanwhile.
+    """
     model = saved_model(spark, tables_dir)
     scored = score_landed_reviews(review_rows(spark, tables_dir), model).select(*SCORED_COLUMNS)
-    folder = out_folder or work_folder(spark, "scored-reviews", fresh=False)
-    store.write_table(scored, folder, "scored_reviews")
-    return store.read_table(spark, folder, "scored_reviews")
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    folder = out_folder or work_folder(spark, f"scored-reviews/{source}", fresh=False)
+    return spark.read.parquet(store.write_table(scored, folder, "scored_reviews"))
 
 
 def product_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

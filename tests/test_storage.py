@@ -62,3 +62,20 @@ def test_csv_splits_round_trip(spark, scratch_dir):
     assert sorted(map(tuple, back.collect())) == sorted(rows)
     with pytest.raises(FileNotFoundError, match="test"):
         splits_csv.read_split_csv(spark, f"{scratch_dir}/train", f"{scratch_dir}/nope")
+
+
+def test_batch_scoring_returns_its_own_rows(spark, sf001, scratch_dir, monkeypatch):
+    from reviewlens.plans import scoring_jobs
+
+    write = store.write_table
+
+    def write_then_another_run_commits(df, folder, kind):
+        path = write(df, folder, kind)
+        write(df.limit(1), folder, kind)
+        return path
+
+    monkeypatch.setattr(store, "write_table", write_then_another_run_commits)
+    found = scoring_jobs.score_reviews_batch(spark, sf001, f"{scratch_dir}/scored")
+    reviews = spark.read.parquet(f"{sf001}/review_rows.parquet").select("review_id").distinct().count()
+    assert found.count() == reviews > 1
+    assert store.read_table(spark, f"{scratch_dir}/scored", "scored_reviews").count() == 1
