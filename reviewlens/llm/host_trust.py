@@ -1,14 +1,13 @@
 """URL filters: hand-kept rules first, then trust and distrust spread over links between hosts.
 
-Trust starts at hosts with pages that rules allow and follows links forward; distrust starts at
-hosts with blocked pages and follows links backward, to those that link there. Both are damped
-walks over the host graph, as in personalised PageRank, in DataFrame functions only.
+Trust is a personalised PageRank that starts at hosts with allowed pages and follows links forward.
+Distrust starts at hosts with blocked pages and follows links backward, to those that link there.
+Each is compared with a PageRank that starts at all hosts, in DataFrame functions only.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +16,10 @@ from reviewlens.session import ensure_checkpoint_dir
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.85
-MAX_STEPS = 30
 TOLERANCE = 1e-3
-BLOCK_SHARE = 0.75
-NEUTRAL_PAGES = 3
+BLOCK_SHARE = 0.5
+MAX_SENT_HOSTS = 200_000
+SALTS = 32
 
 
 @dataclass(frozen=True)
@@ -61,54 +60,87 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.where("source <> '' and target <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, max_steps: int = MAX_STEPS) -> DataFrame:
-    """Trust and distrust of every host they reach: (host, kind, score), each score from 0 to 1.
+def join_hosts(rows: DataFrame, hosts: DataFrame, on: list[str], n_hosts: int, how: str = "inner") -> DataFrame:
+    """Join one row per host to `rows`, without gathering a large host's rows in one task.
 
-    `seeds` has host, kind, score and `open`, the part of the host that its own pages leave
-    undecided; links decide on that part only. Distrust is the mean of the hosts a host links to,
-    trust the mean of those that link there, weighted by links. So a host that links to one other
-    host only is judged like that host, however many others do the same. Every further link on the
-    way damps the score. The spread stops when no host's score moves by more than a thousandth.
+    Up to a checked number, hosts go to all tasks. Beyond it the rows of each host are spread over
+    several keys, and each of these gets a copy of the host.
+    """
+    if n_hosts <= MAX_SENT_HOSTS:
+        return rows.join(F.broadcast(hosts), on, how)
+    copies = hosts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    others = [F.col(c) for c in rows.columns if c not in on]
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*others), F.lit(SALTS)).cast("int")).join(copies, [*on, "salt"], how).drop("salt")
+
+
+def rank_shares(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """For every linked host (host, trust_share, distrust_share): how much of the rank that reaches it began at seeds.
+
+    `seeds` has host, trust, distrust (each from 0 to 1) and settled, which says that rules decide
+    the whole host. A host passes its rank on in equal parts per link: trust to the hosts it links
+    to, distrust to the hosts that link to it. A second rank starts with 1 at every host and moves
+    alike; the shares are the first rank over the second, both without what starts at the host
+    itself. Links that lead to settled hosts are left out. Steps end when the sum of all ranks
+    grows by less than `tolerance` per host.
     """
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "links")
-    both = forward.unionByName(backward)
-    undecided = seeds.groupBy(F.col("host").alias("to")).agg(F.min("open").alias("open"))
-    part = both.groupBy("kind", "to").agg(F.sum("links").alias("all_links")).join(undecided, "to", "left")
-    share = F.col("links") / F.col("all_links") * F.coalesce("open", F.lit(1.0))
-    edges = both.join(part, ["kind", "to"]).select("kind", "host", "to", share.alias("share")).checkpoint()
-    moving = seeds.select("host", "kind", "score").checkpoint()
-    steps = [moving]
-    while len(steps) <= max_steps:
-        kept = 1.0 if len(steps) == 1 else damping
-        moving = moving.join(edges, ["kind", "host"]).groupBy(F.col("to").alias("host"), "kind").agg((F.sum(F.col("score") * F.col("share")) * kept).alias("score")).checkpoint()
-        if (moving.agg(F.max("score")).first()[0] or 0.0) <= TOLERANCE:
-            break
-        steps.append(moving)
-    return reduce(DataFrame.unionByName, steps).groupBy("host", "kind").agg(F.sum("score").alias("score"))
+    settled = seeds.where("settled").select(F.col("host").alias("to"))
+    open_ended = forward.unionByName(backward).join(settled, "to", "left_anti").checkpoint()
+    hosts = open_ended.select("kind", F.explode(F.array("host", "to")).alias("host")).distinct()
+    own = F.when(F.col("kind") == "trust", F.col("trust")).otherwise(F.col("distrust"))
+    start = hosts.join(seeds, "host", "left").select("kind", "host", F.coalesce(own, F.lit(0.0)).alias("own"), *[F.lit(0.0).alias(c) for c in ("seeded", "rank")]).checkpoint()
+    n_hosts = start.count()
+    sent = open_ended.groupBy("kind", "host").agg(F.sum("links").alias("sent"))
+    edges = join_hosts(open_ended, sent, ["kind", "host"], n_hosts).select("kind", "host", "to", (damping * F.col("links") / F.col("sent")).alias("part")).checkpoint()
+    now, total, grown = start, 0.0, float(n_hosts)
+    while grown > tolerance * n_hosts:
+        moved = join_hosts(edges, now, ["kind", "host"], n_hosts).select(
+            "kind",
+            F.col("to").alias("host"),
+            F.lit(0.0).alias("own"),
+            (F.col("part") * (F.col("own") + F.col("seeded"))).alias("seeded"),
+            (F.col("part") * (1 + F.col("rank"))).alias("rank"),
+        )
+        now = moved.unionByName(start).groupBy("kind", "host").agg(*[F.sum(c).alias(c) for c in ("own", "seeded", "rank")]).checkpoint()
+        reached = now.agg(F.sum("rank")).first()[0]
+        total, grown = reached, reached - total
+    shares = [F.coalesce(F.max(F.when((F.col("kind") == k) & (F.col("rank") > 0), F.col("seeded") / F.col("rank"))), F.lit(0.0)).alias(f"{k}_share") for k in ("trust", "distrust")]
+    return now.groupBy("host").agg(*shares)
+
+
+def host_seeds(placed: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Seeds of all linked hosts. A rule for all paths settles a host, whether or not it was crawled.
+
+    Other hosts have the shares of their pages that rules allow and block.
+    """
+    verdict = F.col("found.verdict")
+    shares = [F.avg((F.coalesce(verdict, F.lit("")) == v).cast("double")).alias(k) for k, v in (("trust", "allow"), ("distrust", "block"))]
+    linked = links.select(F.explode(F.array("source", "target")).alias("host")).distinct()
+    rule = matching_rule(rules, F.col("host"), F.lit("/"))["verdict"]
+    known = linked.join(placed.groupBy("host").agg(*shares), "host", "left").withColumn("rule", rule)
+    whole = {k: (F.col("rule") == v).cast("double") for k, v in (("trust", "allow"), ("distrust", "block"))}
+    return known.select("host", *[F.coalesce(whole[k], F.col(k), F.lit(0.0)).alias(k) for k in whole], F.col("rule").isNotNull().alias("settled"))
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule], links: DataFrame | None = None, block_share: float = BLOCK_SHARE) -> DataFrame:
-    """One row per page: page_id, host, path, rule, verdict, and the host's distrust share.
-
-    The longest fitting rule decides. Pages without one are blocked if their host's distrust share
-    is at least `block_share`. A few neutral pages are added to those of each host that rules
-    decide, so one blocked page condemns neither the host nor those that link there. Trust lowers
-    the share where both together exceed the whole. Hosts that no score reaches, an empty host among
-    them, are allowed. `links` replaces the links found in the pages' own HTML.
+    """One row per page: page_id, host, path, rule, verdict, and the host's trust and distrust shares.
+
+    The longest fitting rule decides. Pages without one are blocked if at least `block_share` of the
+    rank that reaches their host backward over links began at blocked hosts, and if that is more
+    than the share that reaches it forward from trusted ones. Rules for some paths of a host say
+    nothing of its other paths. Hosts without links to or from others, an empty host among them,
+    are allowed. Shares don't depend on how many pages of a host were crawled. Repeated pages each
+    get the same verdict. `links` (source, target, links) replaces the links found in the pages'
+    own HTML; null or empty HTML has none.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     host, path = url_parts(F.col("url"))
     placed = pages.select("page_id", host.alias("host"), path.alias("path"))
     placed = placed.withColumn("found", matching_rule(rules, F.col("host"), F.col("path")))
-    blocked = F.count(F.when(F.col("found.verdict") == "block", 1))
-    ruled = placed.where("found is not null").groupBy("host").agg(blocked.alias("blocked"), F.count("*").alias("pages"))
-    kinds = F.expr("stack(2, 'trust', pages - blocked, 'distrust', blocked) as (kind, n)")
-    weight = F.col("pages") + NEUTRAL_PAGES
-    seeds = ruled.select("host", "pages", kinds).where("n > 0").select("host", "kind", (F.col("n") / weight).alias("score"), (NEUTRAL_PAGES / weight).alias("open"))
-    scores = spread_scores(seeds, host_links(pages) if links is None else links)
-    distrust = F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0))
-    hosts = scores.groupBy("host").agg((distrust / F.greatest(F.sum("score"), F.lit(1.0))).alias("distrust_share"))
-    judged = placed.join(hosts, "host", "left")
-    by_host = F.when(F.col("distrust_share") >= block_share, "block").otherwise("allow")
-    return judged.select("page_id", "host", "path", F.col("found.name").alias("rule"), F.coalesce("found.verdict", by_host).alias("verdict"), "distrust_share")
+    links = (host_links(pages) if links is None else links).checkpoint()
+    shares = rank_shares(host_seeds(placed, links, rules).checkpoint(), links).checkpoint()
+    judged = join_hosts(placed, shares, ["host"], shares.count(), "left")
+    distrusted = (F.col("distrust_share") >= block_share) & (F.col("distrust_share") > F.col("trust_share"))
+    by_host = F.when(distrusted, "block").otherwise("allow")
+    return judged.select("page_id", "host", "path", F.col("found.name").alias("rule"), F.coalesce("found.verdict", by_host).alias("verdict"), "trust_share", "distrust_share")

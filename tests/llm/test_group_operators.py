@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from reviewlens.llm import host_trust, outliers, quotes, shards, simhash
 from tests.llm.test_text_operators import ODD, documents
@@ -84,7 +85,7 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
     assert [found[i]["verdict"] for i in range(1, 9)] == ["allow", "block", "allow", "allow", "block", "allow", "allow", "allow"]
     assert found[3]["rule"] == "bad.com/ok/" and found[5]["rule"] is None and found[8]["path"] == "" and found[8]["rule"] is None
     assert (found[2]["host"], found[2]["path"], found[6]["host"]) == ("sub.bad.com", "/x", "")
-    assert found[4]["distrust_share"] == 0 and found[5]["path"] == "/p"
+    assert (found[4]["trust_share"], found[4]["distrust_share"]) == (1, 0) and found[5]["path"] == "/p"
 
 
 def test_distrust_reaches_every_host_that_links_only_to_a_blocked_one(spark):
@@ -93,10 +94,34 @@ def test_distrust_reaches_every_host_that_links_only_to_a_blocked_one(spark):
     to_bad, mixed = '<a href="http://bad.com/">', "".join(f'<a href="http://site{i}.net/">' for i in range(9))
     linkers = [(i, f"http://linker{i}.net/", to_bad) for i in range(20)] + [(20, "http://directory.net/", to_bad + mixed), (21, "http://praised.net/", to_bad)]
     praise = [(100 + i, f"http://good.org/{i}", '<a href="http://praised.net/">') for i in range(20)]
-    for crawled, verdict in ((1, "allow"), (12, "block"), (100, "block"), (400, "block")):
+    for crawled in (1, 400):
         pages = linkers + praise + [(1000 + i, f"http://bad.com/{i}", mixed) for i in range(crawled)]
         found = {r["page_id"]: r["verdict"] for r in host_trust.judge_pages(spark.createDataFrame(pages, schema), rules).collect()}
-        assert {found[i] for i in range(20)} == {verdict} and found[20] == found[21] == "allow", crawled
+        assert {found[i] for i in range(20)} == {"block"} and found[20] == found[21] == "allow", crawled
+
+
+def dense_share(seed: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """PageRank over a dense matrix (links[i, j] from i to j), from seeds over that from all, without each host's own start."""
+    parts = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+    reach = np.linalg.inv(np.eye(len(seed)) - host_trust.DAMPING * parts.T) - np.eye(len(seed))
+    from_all = reach @ np.ones(len(seed))
+    return np.where(from_all > 0, reach @ seed / np.where(from_all > 0, from_all, 1), 0)
+
+
+@pytest.mark.parametrize("sent_hosts", [host_trust.MAX_SENT_HOSTS, 0])
+def test_shares_equal_a_dense_page_rank(spark, monkeypatch, sent_hosts):
+    monkeypatch.setattr(host_trust, "MAX_SENT_HOSTS", sent_hosts)
+    draw = np.random.default_rng(5)
+    links = draw.integers(1, 5, (9, 9)) * (draw.random((9, 9)) < 0.3)
+    np.fill_diagonal(links, 0)
+    trust, distrust = np.zeros(9), np.zeros(9)
+    trust[[0, 3]], distrust[[1, 5]], settled = [1, 0.5], [1, 0.25], np.arange(9) < 2
+    seeds = spark.createDataFrame([(f"h{i}", float(trust[i]), float(distrust[i]), bool(settled[i])) for i in range(9)], "host string, trust double, distrust double, settled boolean")
+    edges = spark.createDataFrame([(f"h{i}", f"h{j}", int(links[i, j])) for i, j in zip(*np.nonzero(links))], "source string, target string, links long")
+    found = {r["host"]: r for r in host_trust.rank_shares(seeds, edges, tolerance=1e-6).collect()}
+    for kind, seed, matrix in (("trust_share", trust, links), ("distrust_share", distrust, links.T)):
+        expected = dense_share(seed, np.where(settled[None, :], 0, matrix))
+        assert np.allclose([found[f"h{i}"][kind] if f"h{i}" in found else 0 for i in range(9)], expected, atol=1e-4)
 
 
 def test_links_without_a_scheme_name_their_host(spark):
