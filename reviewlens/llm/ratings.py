@@ -17,9 +17,8 @@ from reviewlens.llm.batches import LETTERS_AND_DIGITS, NOT_WHITE, append_columns
 
 BUCKET_BITS = 20
 MAX_RATED = 15_000
-LEAST_DOCUMENTS = 15
 PENALTY = 2.0
-ROUNDS = 150
+ROUNDS = 400
 
 
 def make_features():
@@ -66,15 +65,10 @@ def above(sums: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 def fit_grades(buckets: np.ndarray, bounds: np.ndarray, grades: np.ndarray, n_grades: int, penalty: float = PENALTY, rounds: int = ROUNDS) -> GradeModel:
     """Penalised maximum likelihood by gradient steps of adapted size.
 
-    Thresholds are a first value and positive gaps, so they stay in order. Buckets seen in few
-    documents get no weight.
+    Thresholds are a first value and positive gaps, so they stay in order. Every bucket in the
+    rated documents gets a weight; the penalty holds that of rare ones down.
     """
-    seen = np.bincount(buckets, minlength=1 << BUCKET_BITS)
-    used = np.flatnonzero(seen >= LEAST_DOCUMENTS)
-    column = np.full(1 << BUCKET_BITS, -1)
-    column[used] = np.arange(len(used))
-    kept = column[buckets] >= 0
-    cells, bounds = column[buckets][kept], np.concatenate([[0], np.cumsum(kept)])[bounds]
+    used, cells = np.unique(buckets, return_inverse=True)
     row_of = np.repeat(np.arange(len(grades)), np.diff(bounds))
     share = np.array([(grades > k).mean() for k in range(n_grades - 1)]).clip(1e-3, 1 - 1e-3)
     start = np.maximum.accumulate(np.log(1 / share - 1) + 1e-3 * np.arange(n_grades - 1))

@@ -130,3 +130,13 @@ def test_grades_separate_made_up_ratings(spark):
     assert np.mean([(r["tail_probability"] >= 0.5) == (r["doc_id"] % 3 == 2) for r in rows]) > 0.95
     assert len(ratings.grade_documents(documents(spark, ODD), model, 2).collect()) == len(ODD)
     assert ratings.fit_rated(docs, rated.limit(0), 3).weights.sum() == 0
+
+
+def test_rare_words_get_weights(spark):
+    """Made-up ratings: each word that marks a low grade stands in four documents only."""
+    marks = [f"mark{i}" for i in range(10)]
+    rows = [(i, f"plain words here {marks[i % 10]}", 0) for i in range(40)] + [(100 + i, f"plain words here good{i % 10}", 1) for i in range(60)]
+    model = ratings.fit_rated(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, grade int"), 2)
+    new = spark.createDataFrame([(i, f"here plain {mark}") for i, mark in enumerate([*marks, "good1"])], "doc_id long, text string")
+    chance = [r["tail_probability"] for r in ratings.grade_documents(new, model, 1).orderBy("doc_id").collect()]
+    assert max(chance[:10]) < 0.5 < chance[10]
