@@ -1,7 +1,7 @@
 """Scoring review submissions as a stream, exactly once per submission.
 
 The stream hands each micro-batch to the batch scorer and appends the scored
-rows to one table keyed by submission.  Nothing is dropped for lateness: a
+rows to one table keyed by submission, which merges its small batches.  Nothing is dropped for lateness: a
 replayed submission, or a batch that runs again after a failure, appends equal
 rows, and readers keep one row per submission.  The model is loaded once when
 the query starts, and a missing artifact stops the query before it starts.
@@ -9,13 +9,13 @@ the query starts, and a missing artifact stops the query before it starts.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.text import confidence_band, product_key
 from reviewlens.operators import model as M
+from reviewlens.streaming import runs
 
 SCORED_COLUMNS = [
     "submission_id", "submitted_at", "received_at", "prediction", "sentiment", "confidence",
@@ -71,7 +71,8 @@ def start_scoring(stream: DataFrame, model: M.SentimentModel, out_folder: str, c
     model.lookup()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        score_batch(batch, model).select("product_code", *SCORED_COLUMNS).write.mode("append").parquet(out_folder)
+        scored = score_batch(batch, model).select("product_code", *SCORED_COLUMNS)
+        runs.append_batch(scored, out_folder, "submission_id", SCORED_SCHEMA)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -80,13 +81,7 @@ def start_scoring(stream: DataFrame, model: M.SentimentModel, out_folder: str, c
 
 def scored_submissions(spark: SparkSession, out_folder: str) -> DataFrame:
     """One scored row per submission, with its product; empty before the first batch."""
-    try:
-        rows = spark.read.schema(SCORED_SCHEMA).parquet(out_folder)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], SCORED_SCHEMA)
-    return rows.dropDuplicates(["submission_id"])
+    return runs.read_rows(spark, out_folder, "submission_id", SCORED_SCHEMA)
 
 
 def read_scored(spark: SparkSession, out_folder: str) -> DataFrame:
