@@ -1,9 +1,7 @@
 """Column expressions for review text.
 
 Every function takes and returns a ``Column`` so that cleaning runs inside
-Spark's generated code on the executors; only accent stripping needs Python
-(an Arrow-batched pandas UDF), because Spark has no Unicode normalisation
-function.  The classifier's own path never needs it: cleaned text is ASCII.
+Spark's generated code on the executors.
 """
 
 from __future__ import annotations
@@ -11,12 +9,10 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Iterable
+from functools import cache
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Characters that count as white space: Python's str.isspace() set, which the
 # cleaning rules were defined with.  Java's \s would miss most of them.
@@ -103,21 +99,39 @@ def clean_text(
     return F.coalesce(fused, F.lit(""))
 
 
-def _strip_accents_py(text: str | None) -> str | None:
-    if text is None or text.isascii():
-        return text
-    decomposed = unicodedata.normalize("NFKD", text)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-
-
-@F.pandas_udf(StringType())
-def strip_accents_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(_strip_accents_py, na_action="ignore")
+@cache
+def _accent_free() -> dict[str, str]:
+    """Every character that decomposition changes, with its parts other than combining marks."""
+    found = {}
+    for ch in map(chr, range(sys.maxunicode + 1)):
+        parts = "".join(p for p in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(p))
+        if parts != ch:
+            found[ch] = parts
+    return found
 
 
 def strip_accents(c: Column | str) -> Column:
-    """NFKD-decompose and drop every character with a non-zero combining class."""
-    return strip_accents_udf(_col(c))
+    """NFKD-decompose and drop every character with a non-zero combining class.
+
+    Dropping the marks makes their order irrelevant, so each character can be replaced by itself:
+    most by one character or none, and the few that become several by looking up their code point.
+    """
+    table = _accent_free()
+    several = {ch: parts for ch, parts in table.items() if len(parts) > 1}
+    # Characters without a counterpart in the second string are removed, so they come last.
+    single = sorted((ch for ch in table if ch not in several), key=lambda ch: (not table[ch], ch))
+    text = _col(c)
+    narrow = F.translate(text, "".join(single), "".join(table[ch] for ch in single))
+    by_code = "\n".join(several.get(chr(code), "") for code in range(ord(max(several)) + 1))
+    parts = F.split(F.lit(by_code), "\n")
+    spread = F.transform(
+        F.regexp_extract_all(narrow, F.lit("(?s)."), 0),
+        lambda ch: F.coalesce(F.nullif(F.get(parts, F.ascii(ch)), F.lit("")), ch),
+    )
+    is_ascii = F.octet_length(text) == F.length(text)
+    # Removing them tells whether there are any, faster than a pattern of hundreds of ranges.
+    has_several = F.length(F.translate(text, "".join(several), "")) < F.length(text)
+    return F.when(is_ascii, text).when(has_several, F.array_join(spread, "")).otherwise(narrow)
 
 
 def tokenize(
@@ -235,8 +249,3 @@ def confidence_band(confidence: Column | str) -> Column:
         .when(conf >= 0.6, "Moderate")
         .when(conf.isNotNull(), "Low")
     )
-
-
-# Executors run the Python helpers above without this package installed:
-# ship this module's functions by value with each task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

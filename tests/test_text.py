@@ -1,5 +1,8 @@
 """Column functions for review text, on small rows built here (odd rows included)."""
 
+import sys
+import unicodedata
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +69,15 @@ def test_strip_accents(spark):
     assert one_col(spark, values, T.strip_accents) == ["tres Cafe", "fine", "øre 👍", None]
 
 
+def test_accents_of_every_character_on_the_jvm(spark):
+    chars = [chr(i) for i in range(1, sys.maxunicode + 1) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(chars[i : i + 4000]) for i in range(0, len(chars), 4000)]
+    expected = ["".join(p for p in unicodedata.normalize("NFKD", t) if not unicodedata.combining(p)) for t in texts]
+    found = spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(4).select("id", T.strip_accents("text").alias("text"))
+    assert [r["text"] for r in found.orderBy("id").collect()] == expected
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tokenize_raw_and_cleaned(spark):
     raw = one_col(spark, ["Très bon_1 x 42 the NOT", None], T.tokenize)
     assert raw == [["tres", "bon_1", "42"], []]
