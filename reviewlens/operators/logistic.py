@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 # Weights whose curvature is summed in full, against each other: a matrix of 8 MB.
 CURVED_WEIGHTS = 1_000
 CURVATURE_PASSES = (1, 4)
-ROWS_AT_ONCE = 4_096
+# Rows whose frequent terms a task spells out at a time: two matrices of 4 MB.
+ROWS_AT_ONCE = 1_024
 # Partial sums that reach the driver, or one summing task, at a time.
 SUMS_AT_ONCE = 16
 # Below this size a weight counts as precise by its absolute, no longer its relative, error.
@@ -60,7 +61,7 @@ def _sum_over(rows: DataFrame, parts: int, weights: np.ndarray, curved: np.ndarr
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 sums = _row_sums(batch.slice(start, ROWS_AT_ONCE), weights, curved)
-                total = sums if total is None else total + sums
+                total = sums if total is None else np.add(total, sums, out=total)
         if total is not None:
             yield pa.record_batch([pa.array([total.tobytes()])], ["sums"])
 

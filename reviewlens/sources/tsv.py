@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import codecs
 import itertools
+import math
 import re
 import sys
 from collections.abc import Iterator, Sequence
@@ -49,6 +50,8 @@ RECORD_SCHEMA = (
 RECORDS_PER_BATCH = 10_000
 # Files above this size are cut into ranges of about this size, at line ends.
 RANGE_BYTES = 4 << 20
+# What a task gets to parse, about; it holds the files or ranges in memory together.
+TASK_BYTES = 4 << 20
 
 _QUOTED = re.compile(r'"((?:[^"]|"")*+)"', re.S)
 _UNQUOTED = re.compile(r"[^\t\n]*")
@@ -162,6 +165,7 @@ def parse_review_files(files: DataFrame, encodings: Sequence[str] = ("utf-8",),
     """Every record of every file: path, line_no, n_fields, status ('kept'/'skipped'), five fields, encoding.
 
     Files of more than ``range_bytes`` are parsed by many tasks, with the same result.
+    Smaller ones are dealt out by size, however the table is stored.
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -170,11 +174,19 @@ def parse_review_files(files: DataFrame, encodings: Sequence[str] = ("utf-8",),
                 yield from _batches(parse_file(path, content, width=None, encodings=encodings))
 
     size = F.col("length") if "length" in files.columns else F.octet_length("content")
-    is_long = size > range_bytes
-    if files.where(is_long).isEmpty():
-        return files.select("path", "content").mapInPandas(parse, RECORD_SCHEMA)
-    short = files.where(F.coalesce(~is_long, F.lit(True))).select("path", "content").mapInPandas(parse, RECORD_SCHEMA)
-    return short.unionByName(parse_in_ranges(files.where(is_long), encodings, range_bytes))
+    is_long = F.coalesce(size > range_bytes, F.lit(False))
+    totals = files.agg(F.sum(F.when(is_long, size)).alias("long"), F.sum(F.when(~is_long, size)).alias("short")).first()
+    short = (files.where(~is_long) if totals["long"] else files).select("path", "content")
+    if parsing_tasks(totals["short"]) > 1:
+        short = short.repartition(parsing_tasks(totals["short"]), "path")
+    parsed = short.mapInPandas(parse, RECORD_SCHEMA)
+    if not totals["long"]:
+        return parsed
+    return parsed.unionByName(parse_in_ranges(files.where(is_long), encodings, range_bytes, parsing_tasks(totals["long"])))
+
+
+def parsing_tasks(n_bytes: int | None) -> int:
+    return max(1, math.ceil((n_bytes or 0) / TASK_BYTES))
 
 
 def record_width(content: bytes) -> int | None:
@@ -226,8 +238,8 @@ def whole_records(content: bytes, inside: bool) -> tuple[int, int, bool]:
         at, inside = opening.end(), True
 
 
-def parse_in_ranges(files: DataFrame, encodings: Sequence[str], range_bytes: int) -> DataFrame:
-    """As ``parse_review_files``, with the ranges of every file spread over tasks."""
+def parse_in_ranges(files: DataFrame, encodings: Sequence[str], range_bytes: int, tasks: int) -> DataFrame:
+    """As ``parse_review_files``, with the ranges of every file spread over this many tasks."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -271,7 +283,8 @@ def parse_in_ranges(files: DataFrame, encodings: Sequence[str], range_bytes: int
             for row in batch.itertuples():
                 yield from _batches(record_rows(row.path, b"".join(bytes(p["part"]) for p in row.parts), row.width, encodings, row.first_line))
 
-    ranges = files.select("path", "content").mapInPandas(cut, "path string, range int, width int, content binary").repartition("path", "range")
+    cut_files = files.select("path", "content").mapInPandas(cut, "path string, range int, width int, content binary")
+    ranges = cut_files.repartition(tasks, "path", "range")
     facts = ranges.mapInPandas(scan, "path string, range int, outside_to_inside boolean, inside_to_inside boolean, inside_ends_record boolean, lines long")
     placed = ranges.join(range_starts(facts).hint("shuffle_hash"), ["path", "range"])
     whole = placed.mapInPandas(parse_whole, RECORD_SCHEMA)

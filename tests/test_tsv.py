@@ -126,6 +126,15 @@ def test_many_tasks_parse_one_file(spark):
     assert found[:3] == (100_000, 199_999, 100_000) and found[3] >= 3
 
 
+def test_no_task_holds_all_short_files(spark):
+    content = bytearray(b"1\tp\tr\td\t%s\n" % (b"word " * 200) * 400)
+    files = spark.createDataFrame([(f"{i}.tsv", content) for i in range(40)], "path string, content binary").coalesce(1)
+    parsed = tsv.parse_review_files(files).groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("path").alias("files"), F.count("*").alias("n"))
+    found = parsed.collect()
+    assert sum(r["n"] for r in found) == 16_000 and sum(r["files"] for r in found) == 40
+    assert max(r["files"] for r in found) * len(content) < 3 * tsv.TASK_BYTES
+
+
 def test_long_file_without_records_fails(spark):
     files = spark.createDataFrame([("blank.tsv", bytearray(b"\n" * 100))], "path string, content binary")
     with pytest.raises(Exception, match="no records"):
