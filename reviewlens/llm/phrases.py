@@ -37,6 +37,8 @@ HELD_PHRASES = 1_000_000
 #: Hashes are sent in parts of this range, as two-byte numbers.
 PART_RANGE = 1 << 16
 BROADCAST_LANGUAGES = 100_000
+#: Text per task at most, so that tasks don't grow with the corpus.
+TASK_BYTES = 256 << 20
 
 
 @dataclass
@@ -351,6 +353,14 @@ def count_phrases(docs: DataFrame, longest: int, filters: dict[int, np.ndarray],
     return docs.mapInArrow(run, "lang string, phrase string, n long")
 
 
+def in_large_tasks(docs: DataFrame, size: int) -> DataFrame:
+    """The documents in as many tasks as run at once, or more if each would get over TASK_BYTES of text.
+
+    Every task sends each frequent phrase it holds once, so the rows grow with the number of tasks.
+    """
+    return docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES)))
+
+
 def phrase_frequencies(docs: DataFrame, least_count: int = 100, longest: int = 5, shard_words: int = SHARD_WORDS) -> DataFrame:
     """(lang, phrase, n) of all phrases of up to `longest` words with at least this count in their language.
 
@@ -360,6 +370,7 @@ def phrase_frequencies(docs: DataFrame, least_count: int = 100, longest: int = 5
     docs = docs.select(F.col("text"), F.col("lang").cast("string").alias("lang"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MOST_RANGE_BITS, max(LEAST_RANGE_BITS, (size // TEXT_BYTES_PER_HASH).bit_length()))
+    docs = in_large_tasks(docs, size)
     filters: dict[int, np.ndarray] = {}
     for lengths in [(1,), *[tuple(range(k, min(k + 2, longest + 1))) for k in range(2, longest + 1, 2)]]:
         filters |= dict.fromkeys(lengths, frequent_hashes(docs, least_count, bits, lengths, filters))

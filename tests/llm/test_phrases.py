@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reviewlens.llm import phrases
 from reviewlens.llm.phrases import phrase_frequencies, top_phrases
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -69,6 +70,21 @@ def test_frequencies_of_all_lengths(spark):
     assert found == expected | {(lang, None): n for lang, n in totals.items() if n}
 
 
+def test_many_small_partitions_do_not_repeat_the_counts(spark, monkeypatch):
+    count_phrases, sent = phrases.count_phrases, []
+
+    def counted(*args):
+        rows = count_phrases(*args)
+        sent.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(phrases, "count_phrases", counted)
+    docs = spark.createDataFrame([(i, "a b c", "x") for i in range(320)], SCHEMA).repartition(32)
+    found = {r["phrase"]: r["n"] for r in phrase_frequencies(docs).collect()}
+    assert found == dict.fromkeys(["a", "b", "c", "a b", "b c", "a b c"], 320) | {None: 960}
+    assert sent[0] <= len(found) * spark.sparkContext.defaultParallelism
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert top_phrases(docs).count() == 0
